@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.ml.feature import Bucketizer
 
 from starforge.functions.time import _col
@@ -32,6 +33,16 @@ def sparse_key(df: DataFrame, name: str = "songplay_id") -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
+def _numeric(df: DataFrame, name: str) -> Column:
+    """An order-preserving double for a numeric or timestamp column."""
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{name}`)").cast("double")
+    if isinstance(dtype, (T.TimestampType, T.DateType)):
+        return F.unix_micros(F.col(name).cast("timestamp")).cast("double")
+    return F.col(name).cast("double")
+
+
 def sequence_key(
     df: DataFrame,
     order: list[str],
@@ -58,10 +69,10 @@ def sequence_key(
         int(spark.conf.get("spark.sql.shuffle.partitions", "200")) * _BUCKETS_PER_PARTITION,
     )
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    splits = df.approxQuantile(first, probs, relative_error) if probs else []
+    numeric = df.select(_numeric(df, first).alias("__v"))
+    splits = numeric.approxQuantile("__v", probs, relative_error) if probs else []
     bounds = sorted({float(x) for x in splits if x is not None})
-    value = F.coalesce(F.col(first).cast("double"), F.lit(float("-inf")))
-    with_value = df.withColumn("__v", value)
+    with_value = df.withColumn("__v", F.coalesce(_numeric(df, first), F.lit(float("-inf"))))
     if bounds:
         # Binary search of each value among the split points, in the JVM.
         bucketizer = Bucketizer(
