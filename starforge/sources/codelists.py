@@ -2,7 +2,8 @@
 
 Both arrive as text files whose lines hold quoted ``CODE = 'LABEL'`` entries;
 a quote inside a label is written twice. The parsers work on a DataFrame of
-``(line_no, line)`` rows, which :func:`read_lines` makes from text files.
+``(line_no, line)`` rows, which :func:`starforge.sources.text.read_lines`
+makes from text files.
 
 The label catalogue is a stateful text: formats open with ``value NAME`` and
 close at the next ``;``, and ``/* ... */`` comments can span lines. The state
@@ -13,27 +14,12 @@ bounded reference data, a few hundred lines each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.text import ENTRY_PATTERN, QUOTED, unquote
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the text file(s) at ``path`` as ``(file_name, line_no, line)``.
-
-    Each file is read whole (code lists are small) and split, so line numbers
-    follow the file and blank lines are kept.
-    """
-    whole = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value")
-    )
-    lines = whole.select(
-        "file_name", F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("pos", "line")
-    )
-    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
-
-
 # ------------------------------------------------------------- port list
 
 def parse_port_list(lines: DataFrame) -> DataFrame:
