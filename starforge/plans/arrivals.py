@@ -372,3 +372,7 @@ ARRIVALS_TEMPERATURE_BUILD_SQL = f"""WITH {_PORTS_CTE}, {_VALID_ARRIVALS_CTE}, {
 SELECT a.i94yr AS year, a.i94mon AS month, a.i94cit AS origin_code, a.i94port, a.arrdate AS arrival_date,
        a.depdate AS departure_date, a.i94visa AS reason, t.temperature, t.latitude, t.longitude
 FROM valid_arrivals a JOIN tagged t ON t.i94port = a.i94port"""
+
+ARRIVALS_STREAM_INGEST_SQL = f"""WITH {_PORTS_CTE}
+SELECT cicid, i94yr, i94mon, i94cit, i94port, arrdate, i94mode, depdate, i94visa
+FROM arrivals WHERE i94port IN (SELECT code FROM ports)"""

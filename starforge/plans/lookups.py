@@ -125,6 +125,16 @@ def build_session_lookups(log: DataFrame, out_dir: str) -> dict[str, str]:
     return paths
 
 
+def consolidate_extract(spark: SparkSession, log_root: str, out_dir: str) -> DataFrame:
+    """Read every daily log file under ``log_root`` and write the fully quoted
+    CSV extract of plays that name an artist; return the extract read back."""
+    from starforge.sources.files import read_log_files
+
+    log = read_log_files(spark, log_root, with_file=False)
+    write_quoted_csv(extract_rows(log), out_dir)
+    return read_quoted_csv(spark, out_dir, EXTRACT_SCHEMA)
+
+
 def read_lookup(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 

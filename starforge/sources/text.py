@@ -25,12 +25,12 @@ def read_lines(
     path relative to ``root`` (default ``path``), or the full path when the
     file lies outside it. A final line break does not add an empty last line.
     """
-    reader = spark.read.option("wholetext", "true")
+    reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    whole = reader.text(path).select(F.col("_metadata.file_path").alias("__path"), "value")
+    whole = reader.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("__path"), "value")
     root = (root or path).rstrip("/")
     if "://" not in root and root.startswith("/"):
         root = "file:" + root
