@@ -417,3 +417,51 @@ SELECT CAST(row_number() OVER (ORDER BY ts, sessionId, itemInSession) AS BIGINT)
        CAST(sessionId AS BIGINT) AS session_id, CAST(itemInSession AS INTEGER) AS item_in_session, ts
 FROM listen_events WHERE page = 'NextSong'
 """
+
+
+# ------------------------------------------------------- stored song layouts
+
+SONGS_PARTITIONED_SCHEMA = T.StructType([
+    T.StructField("song_id", T.StringType()), T.StructField("title", T.StringType()),
+    T.StructField("artist_id", T.StringType()), T.StructField("artist_name", T.StringType()),
+    T.StructField("year", T.IntegerType()), T.StructField("duration", T.DoubleType()),
+])
+
+
+def songs_partitioned_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Songs written partitioned by year and artist, read back with their schema.
+
+    The write replaces earlier output. Reading with an explicit schema keeps
+    partition values as written: artist ids stay text, year stays an int.
+    """
+    path = out_dir or work_path(spark, "songs")
+    overwrite_partitioned(songs_one_per_id_rows(read_table(spark, data_dir, "song_catalogue")),
+                          path, ["year", "artist_id"])
+    return read_back(spark, path, SONGS_PARTITIONED_SCHEMA)
+
+
+def store_distributed(df: DataFrame, table: str, path: str, dist_key: str, sort_key: str,
+                      buckets: int | None = None) -> DataFrame:
+    """Save ``df`` as a table bucketed on ``dist_key`` and sorted on ``sort_key``.
+
+    Bucketing co-locates all rows of one key in one bucket file per task, so
+    a later join or aggregate on the key reads the buckets without a shuffle.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    (df.repartition(n, dist_key).write.mode("overwrite").bucketBy(n, dist_key).sortBy(sort_key)
+       .option("path", path).saveAsTable(table))
+    return spark.table(table)
+
+
+def songs_distributed_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct songs stored co-located by artist and sorted by title, read back."""
+    path = out_dir or work_path(spark, "songs_bucketed")
+    name = f"songs_by_artist_{path.rsplit('-', 1)[-1]}"
+    rows = songs_distinct_rows(read_table(spark, data_dir, "song_catalogue"))
+    return store_distributed(rows, name, path, "artist_id", "title").select(
+        "song_id", "title", "artist_id", "year", "duration")
+
+
+SONGS_PARTITIONED_ROUNDTRIP_SQL = SONGS_DIM_ONE_PER_ID_SQL
+SONGS_DISTRIBUTED_LAYOUT_SQL = SONGS_DIM_DISTINCT_SQL

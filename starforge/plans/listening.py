@@ -15,7 +15,10 @@ from starforge.functions.time import calendar_parts, millis_to_timestamp, utc_da
 from starforge.plans.plays import EVENT_ORDER, plays, unique_events, unique_plays
 from starforge.sources.tables import read_table
 
-_NON_EMPTY_USER = F.col("userId") != F.lit("")
+
+
+def _non_empty_user():
+    return F.col("userId") != F.lit("")
 
 
 def _listeners(col: str = "userId"):
@@ -121,8 +124,8 @@ def summarize_sessions(log: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("songs"))
     )
     summary = events.groupBy("sessionId").agg(
-        F.min_by(F.when(_NON_EMPTY_USER, F.col("userId")),
-                 F.when(_NON_EMPTY_USER, F.col("itemInSession"))).alias("user_id"),
+        F.min_by(F.when(_non_empty_user(), F.col("userId")),
+                 F.when(_non_empty_user(), F.col("itemInSession"))).alias("user_id"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("events"),
@@ -255,7 +258,7 @@ def count_level_changes(log: DataFrame) -> DataFrame:
     from a window over that slice, and transitions between consecutive days
     come from a second window over one summary row per (listener, day).
     """
-    events = unique_events(log.where(_NON_EMPTY_USER)).select(
+    events = unique_events(log.where(_non_empty_user())).select(
         "userId", "level", *EVENT_ORDER, F.floor(F.col("ts") / F.lit(86_400_000)).alias("__day")
     )
     order = [F.col(c) for c in EVENT_ORDER]
@@ -309,7 +312,7 @@ def estimate_listeners_per_song(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     The sketch is merged map-side, so the shuffle carries one sketch per
     (song, artist) and task instead of the user ids.
     """
-    p = unique_plays(log.where(_NON_EMPTY_USER))
+    p = unique_plays(log.where(_non_empty_user()))
     return p.groupBy("song", "artist").agg(
         F.approx_count_distinct("userId", rsd).cast("long").alias("listeners"),
         F.count(F.lit(1)).alias("plays"),

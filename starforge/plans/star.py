@@ -578,3 +578,40 @@ r AS (
          firstName, lastName, gender, level FROM p WHERE TRY_CAST(userId AS INTEGER) IS NOT NULL))
   UNION ALL SELECT 5, 'Song plays table count', (SELECT count(*) FROM f))
 SELECT title, CAST(total AS BIGINT) AS total FROM r ORDER BY pos"""
+
+
+def check_foreign_key(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:
+    """Orphan references in the upsert-built star (NULL references ignored)."""
+    db = _fresh_db("star_upsert")
+    load_star_upsert(spark, read_table(spark, data_dir, "listen_events"),
+                     read_table(spark, data_dir, "song_catalogue"), db, base_dir or work_path(spark, db))
+    tables = {n: spark.table(f"`{db}`.{n}") for n in ("songplays", "users", "songs", "artists", "time")}
+    return foreign_key_report(tables)
+
+
+CHECK_FOREIGN_KEY_SQL = """
+WITH p AS (SELECT * FROM listen_events WHERE page = 'NextSong'),
+k AS (SELECT title, artist_name, CAST(duration AS DECIMAL(15,5)) AS d,
+             min(song_id) AS song_id, arg_min(artist_id, song_id) AS artist_id
+      FROM song_catalogue GROUP BY 1, 2, 3),
+songplays AS (SELECT make_timestamp(p.ts * 1000) AS start_time, TRY_CAST(p.userId AS INTEGER) AS user_id,
+                     k.song_id, k.artist_id
+              FROM p LEFT JOIN k ON k.title = p.song AND k.artist_name = p.artist
+                                AND k.d = CAST(p.length AS DECIMAL(15,5))),
+users AS (SELECT DISTINCT CAST(userId AS INTEGER) AS user_id FROM p WHERE userId <> ''),
+songs AS (SELECT DISTINCT song_id, artist_id FROM song_catalogue),
+artists AS (SELECT DISTINCT artist_id FROM song_catalogue),
+time AS (SELECT DISTINCT start_time FROM songplays),
+r AS (
+  SELECT 1 AS pos, 'songplays' AS table_name, 'user_id' AS column_name,
+         (SELECT count(*) FROM songplays WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM users)) AS observed
+  UNION ALL SELECT 2, 'songplays', 'song_id',
+         (SELECT count(*) FROM songplays WHERE song_id IS NOT NULL AND song_id NOT IN (SELECT song_id FROM songs))
+  UNION ALL SELECT 3, 'songplays', 'artist_id',
+         (SELECT count(*) FROM songplays WHERE artist_id IS NOT NULL AND artist_id NOT IN (SELECT artist_id FROM artists))
+  UNION ALL SELECT 4, 'songplays', 'start_time',
+         (SELECT count(*) FROM songplays WHERE start_time IS NOT NULL AND start_time NOT IN (SELECT start_time FROM time))
+  UNION ALL SELECT 5, 'songs', 'artist_id',
+         (SELECT count(*) FROM songs WHERE artist_id IS NOT NULL AND artist_id NOT IN (SELECT artist_id FROM artists)))
+SELECT 'foreign_key' AS "check", table_name, column_name, CAST(observed AS BIGINT) AS observed,
+       CAST(0 AS BIGINT) AS expected, observed = 0 AS passed FROM r ORDER BY pos"""
