@@ -65,10 +65,10 @@ def users_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 USERS_LATEST_SQL = """
 SELECT CAST(userId AS INTEGER) AS user_id,
-       arg_max(firstName, (ts, sessionId, itemInSession)) AS first_name,
-       arg_max(lastName, (ts, sessionId, itemInSession)) AS last_name,
-       arg_max(gender, (ts, sessionId, itemInSession)) AS gender,
-       arg_max(level, (ts, sessionId, itemInSession)) AS level
+       arg_max_null(firstName, (ts, sessionId, itemInSession)) AS first_name,
+       arg_max_null(lastName, (ts, sessionId, itemInSession)) AS last_name,
+       arg_max_null(gender, (ts, sessionId, itemInSession)) AS gender,
+       arg_max_null(level, (ts, sessionId, itemInSession)) AS level
 FROM listen_events WHERE page = 'NextSong' AND userId <> ''
 GROUP BY 1
 """

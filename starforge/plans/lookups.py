@@ -250,8 +250,8 @@ FROM listen_events WHERE {_HAS_ARTIST} AND userId <> ''"""
 
 LISTENERS_BY_SONG_SQL = f"""
 SELECT song, TRY_CAST(userId AS INTEGER) AS user_id,
-       arg_max(firstName, (ts, sessionId, itemInSession)) AS first_name,
-       arg_max(lastName, (ts, sessionId, itemInSession)) AS last_name
+       arg_max_null(firstName, (ts, sessionId, itemInSession)) AS first_name,
+       arg_max_null(lastName, (ts, sessionId, itemInSession)) AS last_name
 FROM listen_events WHERE {_HAS_ARTIST} AND userId <> '' GROUP BY 1, 2"""
 
 LOOKUP_SESSION_ITEM_SQL = f"""
@@ -272,6 +272,6 @@ LOOKUP_SONG_LISTENERS_SQL = f"""
 WITH t AS (SELECT song AS t FROM listen_events WHERE {_HAS_ARTIST}
            GROUP BY song ORDER BY count(*) DESC, song LIMIT 1)
 SELECT TRY_CAST(userId AS INTEGER) AS user_id,
-       arg_max(firstName, (ts, sessionId, itemInSession)) AS first_name,
-       arg_max(lastName, (ts, sessionId, itemInSession)) AS last_name
+       arg_max_null(firstName, (ts, sessionId, itemInSession)) AS first_name,
+       arg_max_null(lastName, (ts, sessionId, itemInSession)) AS last_name
 FROM listen_events, t WHERE song = t.t AND {_HAS_ARTIST} AND userId <> '' GROUP BY 1"""
