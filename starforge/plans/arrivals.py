@@ -199,7 +199,9 @@ def city_temperatures_tagged(spark: SparkSession, data_dir: str, out_dir: str |
 
 def arrivals_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals with labels for their codes and dates for their day numbers."""
-    formats = parse_label_formats(read_table(spark, data_dir, "label_lines"))
+    # The catalogue is parsed once and kept in the checkpoint folder; the four
+    # formats are then read from that small table.
+    formats = parse_label_formats(read_table(spark, data_dir, "label_lines")).checkpoint(eager=True)
     return decode_arrivals(read_table(spark, data_dir, "arrivals"), formats)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.conform import duration_key
 from starforge.functions.time import calendar_parts, millis_to_timestamp, utc_day
-from starforge.plans.plays import EVENT_ORDER, plays, unique_events, unique_plays
+from starforge.plans.plays import EVENT_KEY, EVENT_ORDER, plays, unique_events, unique_plays
 from starforge.sources.tables import read_table
 
 
@@ -35,7 +35,7 @@ def rank_top_songs(log: DataFrame, k: int = 10) -> DataFrame:
     ``limit`` runs as a per-partition top-k followed by a merge of ``k`` rows
     per partition, so no task sorts all groups.
     """
-    counts = unique_plays(log).groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"))
+    counts = unique_plays(log, ["song", "artist"]).groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"))
     order = [F.col("plays").desc(), F.col("song").asc_nulls_first(), F.col("artist").asc_nulls_first()]
     top = counts.orderBy(*order).limit(k)
     return top.select(
@@ -62,7 +62,7 @@ FROM c ORDER BY plays DESC, song ASC NULLS FIRST, artist ASC NULLS FIRST LIMIT 1
 # ------------------------------------------------------- plays by artist/hour
 
 def count_plays_by_artist_hour(log: DataFrame) -> DataFrame:
-    p = unique_plays(log).withColumn("hour", F.hour(millis_to_timestamp("ts")).cast("int"))
+    p = unique_plays(log, ["artist", "ts", "userId"]).withColumn("hour", F.hour(millis_to_timestamp("ts")).cast("int"))
     return p.groupBy("artist", "hour").agg(
         F.count(F.lit(1)).alias("plays"), _listeners().alias("listeners")
     )
@@ -86,7 +86,8 @@ FROM p GROUP BY 1, 2
 # ----------------------------------------------------- plays by weekday/level
 
 def count_plays_by_weekday_level(log: DataFrame) -> DataFrame:
-    p = unique_plays(log).withColumn("weekday", F.weekday(millis_to_timestamp("ts")).cast("int"))
+    p = unique_plays(log, ["ts", "level", "length"]).withColumn(
+        "weekday", F.weekday(millis_to_timestamp("ts")).cast("int"))
     return p.groupBy("weekday", "level").agg(
         F.count(F.lit(1)).alias("plays"), F.sum("length").cast("double").alias("seconds")
     )
@@ -111,18 +112,13 @@ FROM p GROUP BY 1, 2
 def summarize_sessions(log: DataFrame) -> DataFrame:
     """One row per session: listener, first and last event, event counts.
 
-    The log is clustered on ``sessionId`` once; de-duplication, the session
-    aggregate and the distinct-song count all reuse that partitioning.
+    The log is clustered on ``sessionId`` once; de-duplication and the
+    session aggregate (including its distinct-song count) reuse that
+    partitioning, so the job has a single shuffle.
     """
-    events = unique_events(log.repartition("sessionId"))
+    cols = ["userId", "ts", "page", "level", "song", "artist"]
+    events = unique_events(log.select(*EVENT_KEY, *cols).repartition("sessionId"), cols)
     is_play = F.col("page") == F.lit("NextSong")
-    per_song = (
-        events.where(is_play)
-        .groupBy("sessionId", "song", "artist")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("sessionId")
-        .agg(F.count(F.lit(1)).alias("songs"))
-    )
     summary = events.groupBy("sessionId").agg(
         F.min_by(F.when(_non_empty_user(), F.col("userId")),
                  F.when(_non_empty_user(), F.col("itemInSession"))).alias("user_id"),
@@ -131,15 +127,16 @@ def summarize_sessions(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
         F.count_if(is_play).alias("plays"),
         F.count_if(is_play & (F.col("level") == F.lit("paid"))).alias("paid_plays"),
+        F.count_distinct(F.when(is_play, F.struct("song", "artist"))).alias("songs"),
     )
-    return summary.join(per_song, "sessionId", "left").select(
+    return summary.select(
         F.col("sessionId").cast("long").alias("session_id"),
         "user_id",
         millis_to_timestamp("first_ts").alias("started"),
         millis_to_timestamp("last_ts").alias("ended"),
         "events",
         "plays",
-        F.coalesce(F.col("songs"), F.lit(0)).cast("long").alias("songs"),
+        F.col("songs").cast("long").alias("songs"),
         "paid_plays",
     )
 
@@ -167,7 +164,7 @@ FROM e GROUP BY sessionId
 # ---------------------------------------------------- daily active listeners
 
 def count_daily_active_listeners(log: DataFrame) -> DataFrame:
-    p = unique_plays(log).withColumn("day", utc_day("ts"))
+    p = unique_plays(log, ["ts", "userId", "level"]).withColumn("day", utc_day("ts"))
     return p.groupBy("day").agg(
         _listeners().alias("listeners"),
         F.count(F.lit(1)).alias("plays"),
@@ -210,7 +207,7 @@ def daily_match_rate(log: DataFrame, catalogue: DataFrame) -> DataFrame:
     than one per play.
     """
     shapes = (
-        unique_plays(log)
+        unique_plays(log, ["ts", "song", "artist", "length"])
         .select(utc_day("ts").alias("day"), "song", "artist", duration_key("length").alias("dur"))
         .groupBy("day", "song", "artist", "dur")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -258,9 +255,11 @@ def count_level_changes(log: DataFrame) -> DataFrame:
     from a window over that slice, and transitions between consecutive days
     come from a second window over one summary row per (listener, day).
     """
-    events = unique_events(log.where(_non_empty_user())).select(
-        "userId", "level", *EVENT_ORDER, F.floor(F.col("ts") / F.lit(86_400_000)).alias("__day")
-    )
+    day = F.floor(F.col("ts") / F.lit(86_400_000)).alias("__day")
+    sliced = log.where(_non_empty_user()).select("userId", "level", *EVENT_ORDER, day)
+    # Copies of a row share listener and day, so clustering on (listener, day)
+    # serves the de-duplication, the window and the per-slice aggregate.
+    events = sliced.repartition("userId", "__day").distinct()
     order = [F.col(c) for c in EVENT_ORDER]
     prev = F.lag("level").over(Window.partitionBy("userId", "__day").orderBy(*order))
     flagged = events.withColumn("__prev", prev)
@@ -312,7 +311,7 @@ def estimate_listeners_per_song(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     The sketch is merged map-side, so the shuffle carries one sketch per
     (song, artist) and task instead of the user ids.
     """
-    p = unique_plays(log.where(_non_empty_user()))
+    p = unique_plays(log.where(_non_empty_user()), ["song", "artist", "userId"])
     return p.groupBy("song", "artist").agg(
         F.approx_count_distinct("userId", rsd).cast("long").alias("listeners"),
         F.count(F.lit(1)).alias("plays"),
@@ -330,7 +329,7 @@ def estimate_length_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFra
     ``percentile_approx`` keeps a mergeable quantile sketch whose rank error
     is about ``1/accuracy``, well inside one percent.
     """
-    p = unique_plays(log).where(F.col("length").isNotNull())
+    p = unique_plays(log, ["level", "length"]).where(F.col("length").isNotNull())
     q = F.percentile_approx("length", [0.5, 0.95], accuracy)
     return p.groupBy("level").agg(F.count(F.lit(1)).alias("plays"), q.alias("__q")).select(
         "level", "plays",

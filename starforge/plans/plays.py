@@ -26,14 +26,23 @@ def plays(log: DataFrame) -> DataFrame:
     return log.where(F.col("page") == F.lit(PLAY_PAGE))
 
 
-def unique_events(log: DataFrame) -> DataFrame:
-    """One row per ``(sessionId, itemInSession)``: repeated rows collapse."""
-    return log.dropDuplicates(EVENT_KEY)
+def unique_events(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``(sessionId, itemInSession)``: repeated rows collapse.
+
+    Rows sharing the key are copies, so with ``columns`` the result is the
+    distinct (key, columns) tuples: a hash aggregate with a map-side partial
+    step over only the columns an analysis needs. Without ``columns`` whole
+    rows are kept, one per key.
+    """
+    if columns is None:
+        return log.dropDuplicates(EVENT_KEY)
+    extra = [c for c in columns if c not in EVENT_KEY]
+    return log.select(*EVENT_KEY, *extra).distinct()
 
 
-def unique_plays(log: DataFrame) -> DataFrame:
+def unique_plays(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Plays counted once per ``(sessionId, itemInSession)``."""
-    return unique_events(plays(log))
+    return unique_events(plays(log), columns)
 
 
 def typed_plays(log: DataFrame) -> DataFrame:
