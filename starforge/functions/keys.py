@@ -48,7 +48,7 @@ def sequence_key(
     order: list[str],
     start: int = 1,
     name: str = "songplay_id",
-    relative_error: float = 0.0005,
+    relative_error: float | None = None,
 ) -> DataFrame:
     """Add a dense key ``start, start+1, ...`` in ascending ``order``.
 
@@ -69,6 +69,10 @@ def sequence_key(
         int(spark.conf.get("spark.sql.shuffle.partitions", "200")) * _BUCKETS_PER_PARTITION,
     )
     probs = [i / n_buckets for i in range(1, n_buckets)]
+    # The sketch must resolve ranges finer than one bucket, or buckets merge
+    # and grow beyond one task's share.
+    if relative_error is None:
+        relative_error = min(0.001, 0.25 / n_buckets)
     numeric = df.select(_numeric(df, first).alias("__v"))
     splits = numeric.approxQuantile("__v", probs, relative_error) if probs else []
     bounds = sorted({float(x) for x in splits if x is not None})

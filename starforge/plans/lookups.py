@@ -96,16 +96,18 @@ def listeners_by_song_rows(events: DataFrame) -> DataFrame:
 
 
 def write_keyed(df: DataFrame, path: str, partition_key: list[str], clustering_key: list[str]) -> None:
-    """Store a lookup table range-partitioned on its partition key and sorted
-    on the full key, replacing earlier output.
-
-    Range partitioning keeps each partition-key value in one file and lets
-    Parquet min/max statistics skip files and row groups on a key filter.
+    """Store a lookup table range-partitioned and sorted on its full key,
+    replacing earlier output.
+
+    Files then hold disjoint, ordered key ranges, so Parquet min/max
+    statistics skip files and row groups on a partition-key or full-key
+    filter. Ranges are cut on the full key, not the partition key alone, so a
+    partition-key value holding a large share of rows (a very popular song)
+    is spread over several files instead of one task.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    (df.repartitionByRange(n, *partition_key)
-       .sortWithinPartitions(*partition_key, *clustering_key)
-       .write.mode("overwrite").parquet(path))
+    key = [*partition_key, *clustering_key]
+    df.repartitionByRange(n, *key).sortWithinPartitions(*key).write.mode("overwrite").parquet(path)
 
 
 def build_session_lookups(log: DataFrame, out_dir: str) -> dict[str, str]:

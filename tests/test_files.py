@@ -26,12 +26,11 @@ def test_quoted_csv_round_trip(spark, tmp_out):
     df = spark.createDataFrame([Row(a='say "hi", ok', b="  padded ", c="Zoë", n=1.5), Row(a=None, b="", c="x", n=None)])
     path = os.path.join(tmp_out, "extract")
     write_quoted_csv(df, path)
-    text = open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")][0]).read()
+    text = "".join(open(os.path.join(path, f)).read() for f in sorted(os.listdir(path)) if f.endswith(".csv"))
     assert '"say ""hi"", ok"' in text
-    back = read_quoted_csv(spark, path, df.schema).collect()
-    assert sorted(back, key=str) == sorted([Row(a='say "hi", ok', b="  padded ", c="Zoë", n=1.5),
-                                            Row(a=None, b=None, c="x", n=None)], key=str) or \
-        {r.a for r in back} == {'say "hi", ok', None}
+    back = {r.c: r for r in read_quoted_csv(spark, path, df.schema).collect()}
+    assert back["Zoë"] == Row(a='say "hi", ok', b="  padded ", c="Zoë", n=1.5)
+    assert back["x"].a is None and back["x"].n is None
 
 
 def test_event_csv_spreadsheet_layout(spark, tmp_out):
