@@ -113,12 +113,14 @@ def arrival_facts(arrivals: DataFrame, tagged: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- decoding
 
-def decode_arrivals(arrivals: DataFrame, formats: DataFrame) -> DataFrame:
+def decode_arrivals(arrivals: DataFrame, formats: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Replace arrival codes with catalogue labels and SAS day numbers with dates.
 
     Each code list is a size-checked broadcast, so the arrivals are scanned
     once with no shuffle. Unknown or NULL states take the catch-all ``99``.
+    Columns named in ``keep`` are carried through unchanged.
     """
+    keep = [c for c in (keep or []) if c != "cicid"]
     def fmt(name: str, alias: str) -> DataFrame:
         f = formats.where(F.col("format") == name).select(
             F.col("code").alias(f"__{alias}_code"), F.col("label").alias(alias)
@@ -128,9 +130,8 @@ def decode_arrivals(arrivals: DataFrame, formats: DataFrame) -> DataFrame:
     def whole(c: str):
         return F.col(c).cast("long").cast("string")
 
-    a = arrivals.select(
-        "cicid", "i94cit", "i94port", "i94mode", "i94addr", "i94visa", "arrdate", "depdate",
-    )
+    base = ["cicid", "i94cit", "i94port", "i94mode", "i94addr", "i94visa", "arrdate", "depdate"]
+    a = arrivals.select(*base, *[c for c in keep if c not in base])
     a = a.join(fmt("i94cntyl", "origin_country"), whole("i94cit") == F.col("__origin_country_code"), "left")
     a = a.join(fmt("i94prtl", "port_name"), F.col("i94port") == F.col("__port_name_code"), "left")
     a = a.join(fmt("i94model", "travel_mode"), whole("i94mode") == F.col("__travel_mode_code"), "left")
@@ -144,6 +145,7 @@ def decode_arrivals(arrivals: DataFrame, formats: DataFrame) -> DataFrame:
         visa[F.col("i94visa")].alias("visa"),
         F.date_add(F.lit(SAS_EPOCH).cast("date"), F.col("arrdate").cast("int")).alias("arrival_date"),
         F.date_add(F.lit(SAS_EPOCH).cast("date"), F.col("depdate").cast("int")).alias("departure_date"),
+        *keep,
     )
 
 
@@ -378,3 +380,18 @@ FROM valid_arrivals a JOIN tagged t ON t.i94port = a.i94port"""
 ARRIVALS_STREAM_INGEST_SQL = f"""WITH {_PORTS_CTE}
 SELECT cicid, i94yr, i94mon, i94cit, i94port, arrdate, i94mode, depdate, i94visa
 FROM arrivals WHERE i94port IN (SELECT code FROM ports)"""
+
+
+# ------------------------------------------------- arrivals by mode and visa
+
+def count_arrivals_by_mode_visa(arrivals: DataFrame, formats: DataFrame) -> DataFrame:
+    """Arrivals per month, decoded travel mode and visa reason."""
+    decoded = decode_arrivals(arrivals, formats, keep=["i94mon"])
+    return decoded.groupBy(F.col("i94mon").cast("int").alias("month"), "travel_mode", "visa").agg(
+        F.count(F.lit(1)).alias("arrivals"))
+
+
+def arrivals_by_mode_visa(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly arrivals by travel mode and reason for travel, for seasonal reports."""
+    formats = parse_label_formats(read_table(spark, data_dir, "label_lines")).checkpoint(eager=True)
+    return count_arrivals_by_mode_visa(read_table(spark, data_dir, "arrivals"), formats)

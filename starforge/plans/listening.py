@@ -341,3 +341,66 @@ def estimate_length_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFra
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate play-length quantiles per subscription level."""
     return estimate_length_quantiles(read_table(spark, data_dir, "listen_events"))
+
+
+# ------------------------------------------------------- artist daily plays
+
+def count_artist_daily_plays(log: DataFrame) -> DataFrame:
+    """Plays, distinct listeners and listening seconds per artist and UTC day."""
+    p = unique_plays(log, ["artist", "ts", "userId", "length"]).withColumn("day", utc_day("ts"))
+    return p.groupBy("day", "artist").agg(
+        F.count(F.lit(1)).alias("plays"),
+        _listeners().alias("listeners"),
+        F.sum("length").cast("double").alias("seconds"),
+    )
+
+
+def artist_daily_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily plays, listeners and seconds per artist, for artist trend reports."""
+    return count_artist_daily_plays(read_table(spark, data_dir, "listen_events"))
+
+
+ARTIST_DAILY_PLAYS_SQL = """
+WITH p AS (SELECT DISTINCT sessionId, itemInSession, artist, ts, userId, length
+           FROM listen_events WHERE page = 'NextSong')
+SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS day, artist, count(*) AS plays,
+       count(DISTINCT CASE WHEN userId <> '' THEN userId END) AS listeners, sum(length) AS seconds
+FROM p GROUP BY 1, 2
+"""
+
+
+# ------------------------------------------------- session length buckets
+
+def bucket_session_lengths(log: DataFrame, bucket_minutes: int = 15) -> DataFrame:
+    """Sessions per subscription level and duration bucket, with their plays.
+
+    A session's duration runs from its first to its last event; its level is
+    that of its first event. Buckets are ``bucket_minutes`` wide and named by
+    their lower bound in minutes.
+    """
+    cols = ["ts", "page", "level"]
+    events = unique_events(log.select(*EVENT_KEY, *cols).repartition("sessionId"), cols)
+    per_session = events.groupBy("sessionId").agg(
+        F.min_by("level", "itemInSession").alias("level"),
+        ((F.max("ts") - F.min("ts")) / F.lit(60_000)).alias("__minutes"),
+        F.count_if(F.col("page") == F.lit("NextSong")).alias("__plays"),
+    )
+    bucket = (F.floor(F.col("__minutes") / F.lit(bucket_minutes)) * F.lit(bucket_minutes)).cast("int")
+    return per_session.groupBy("level", bucket.alias("bucket_start_minutes")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("__plays").cast("long").alias("plays")
+    )
+
+
+def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions by level and 15-minute duration bucket, to compare engagement."""
+    return bucket_session_lengths(read_table(spark, data_dir, "listen_events"))
+
+
+SESSION_LENGTH_DISTRIBUTION_SQL = """
+WITH e AS (SELECT DISTINCT ON (sessionId, itemInSession) * FROM listen_events),
+s AS (SELECT sessionId, arg_min(level, itemInSession) AS level, (max(ts) - min(ts)) / 60000.0 AS minutes,
+             count(*) FILTER (WHERE page = 'NextSong') AS plays FROM e GROUP BY sessionId)
+SELECT level, CAST(floor(minutes / 15) * 15 AS INTEGER) AS bucket_start_minutes, count(*) AS sessions,
+       CAST(sum(plays) AS BIGINT) AS plays
+FROM s GROUP BY 1, 2
+"""

@@ -112,3 +112,20 @@ def test_arrivals_decoded_against_python_lookup(spark, small_dir):
         assert r.visa == visas.get(a.i94visa)
         assert r.arrival_date == epoch + dt.timedelta(days=int(a.arrdate))
         assert r.departure_date == (None if a.depdate is None else epoch + dt.timedelta(days=int(a.depdate)))
+
+
+def test_arrivals_by_mode_visa_against_python_counts(spark, small_dir):
+    from collections import Counter
+
+    lines = spark.read.parquet(os.path.join(small_dir, "label_lines.parquet"))
+    modes = {c: lab for f, c, lab, _ in _brute_force_formats([(r.line_no, r.line) for r in lines.collect()])
+             if f == "i94model"}
+    visas = {1.0: "Business", 2.0: "Pleasure", 3.0: "Student"}
+    raw = spark.read.parquet(os.path.join(small_dir, "arrivals.parquet")).collect()
+    expected = Counter(
+        (int(a.i94mon), None if a.i94mode is None else modes.get(str(int(a.i94mode))), visas.get(a.i94visa))
+        for a in raw
+    )
+    got = {(r.month, r.travel_mode, r.visa): r.arrivals
+           for r in arrivals.arrivals_by_mode_visa(spark, small_dir).collect()}
+    assert got == dict(expected)
