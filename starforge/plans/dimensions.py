@@ -24,7 +24,7 @@ from starforge.operators.matching import (
 )
 from starforge.plans.plays import EVENT_ORDER, listener_plays, plays, typed_plays
 from starforge.session import work_path
-from starforge.sources.parquet import overwrite_partitioned, read_back
+from starforge.sources.parquet import overwrite_fine_partitioned, overwrite_partitioned, read_back
 from starforge.sources.tables import read_table
 
 # ------------------------------------------------------------------- users
@@ -435,8 +435,8 @@ def songs_partitioned_roundtrip(spark: SparkSession, data_dir: str, out_dir: str
     partition values as written: artist ids stay text, year stays an int.
     """
     path = out_dir or work_path(spark, "songs")
-    overwrite_partitioned(songs_one_per_id_rows(read_table(spark, data_dir, "song_catalogue")),
-                          path, ["year", "artist_id"])
+    overwrite_fine_partitioned(songs_one_per_id_rows(read_table(spark, data_dir, "song_catalogue")),
+                               path, ["year", "artist_id"])
     return read_back(spark, path, SONGS_PARTITIONED_SCHEMA)
 
 

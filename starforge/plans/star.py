@@ -49,7 +49,7 @@ from starforge.plans.dimensions import (
 from starforge.plans.plays import EVENT_ORDER, listener_plays, plays
 from starforge.session import work_path
 from starforge.sources.files import read_catalogue_files, read_log_files
-from starforge.sources.parquet import overwrite_partitioned, read_back
+from starforge.sources.parquet import overwrite_fine_partitioned, overwrite_partitioned, read_back
 from starforge.sources.tables import read_table
 from starforge.specs import LOG_FIELDS
 
@@ -244,18 +244,19 @@ def load_star_lake(spark: SparkSession, log: DataFrame, catalogue: DataFrame, ou
     """Rebuild a partitioned Parquet star; every write replaces the dataset.
 
     songs are partitioned by year and artist, time and songplays by year and
-    month. Plays join the songs read back from storage on title and artist
-    name; unmatched plays are dropped. Returns the dataset paths.
+    month. Plays join the one-row-per-id songs on title and artist name
+    (computed once more from the catalogue rather than listed back from its
+    many small partition files); unmatched plays are dropped. Returns the
+    dataset paths.
     """
     root = out_dir.rstrip("/")
     paths = {n: f"{root}/{n}" for n in ("songs", "artists", "users", "time", "songplays")}
-    overwrite_partitioned(songs_one_per_id_rows(catalogue), paths["songs"], ["year", "artist_id"])
+    overwrite_fine_partitioned(songs_one_per_id_rows(catalogue), paths["songs"], ["year", "artist_id"])
     artists_one_per_id_rows(catalogue).write.mode("overwrite").parquet(paths["artists"])
     users_latest_rows(log).write.mode("overwrite").parquet(paths["users"])
     overwrite_partitioned(time_seconds_rows(log), paths["time"], ["year", "month"])
 
-    songs = read_back(spark, paths["songs"], LAKE_SONGS_SCHEMA)
-    matched = match_title_artist(plays(log), songs)
+    matched = match_title_artist(plays(log), songs_one_per_id_rows(catalogue))
     fact = _fact_columns(matched, millis_to_second("ts"))
     fact = fact.withColumn("year", F.year("start_time").cast("int")).withColumn(
         "month", F.month("start_time").cast("int")

@@ -14,10 +14,24 @@ def overwrite(df: DataFrame, path: str) -> None:
 def overwrite_partitioned(df: DataFrame, path: str, cols: list[str]) -> None:
     """Replace the dataset at ``path``, one folder per value of ``cols``.
 
-    Rows are clustered on the partition columns first so each task writes
-    few partition folders and each folder receives few files.
+    A ``REBALANCE`` on the partition columns clusters rows so each folder
+    receives few files, while adaptive execution splits a value that holds
+    a large share of rows (a busy month of facts) over several writers.
     """
-    df.repartition(*cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
+    df.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
+
+
+def overwrite_fine_partitioned(df: DataFrame, path: str, cols: list[str], num_writers: int | None = None) -> None:
+    """Replace the dataset at ``path`` for layouts with many small partition values.
+
+    When there are thousands of folders of a few rows each (songs by year and
+    artist), the cost is one file per folder, not the data volume, so the
+    rows are hashed on the partition columns into a fixed number of writer
+    tasks rather than into as few tasks as the data size would suggest.
+    No single value is large here: an artist has a bounded number of songs.
+    """
+    n = num_writers or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    df.repartition(n, *cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
 
 
 def write_partitioned(df: DataFrame, path: str, cols: list[str], mode: str = "append") -> None:
