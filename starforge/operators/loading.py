@@ -1,10 +1,11 @@
 """Load policies: append, reload, upsert, insert-if-new and incremental inserts.
 
 Parquet tables cannot be updated in place, and a table cannot be overwritten
-while it is being read. Merges are therefore pure transforms: the merged rows
-are written to a fresh folder and the catalog table is then pointed at it
-(:func:`publish`). Appends and reloads go through ``insertInto``, which maps
-columns by position as a warehouse ``INSERT ... SELECT`` does.
+while it is being read. Merges and reloads are therefore pure transforms: the
+new rows are written to a fresh folder and the catalog table is then pointed
+at it (:func:`publish`); no file is deleted, so readers of the previous
+version are never disturbed. Appends go through ``insertInto``; both appends
+and reloads map columns by position, as a warehouse ``INSERT ... SELECT`` does.
 """
 
 from __future__ import annotations
@@ -65,9 +66,29 @@ def append(spark: SparkSession, name: str, df: DataFrame) -> None:
     df.write.insertInto(name, overwrite=False)
 
 
+def conform_to_table(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Rename and cast ``df``'s columns by position to the table's schema."""
+    schema = spark.table(name).schema
+    if len(schema.fields) != len(df.columns):
+        raise ValueError(f"{name} has {len(schema.fields)} columns, the rows have {len(df.columns)}")
+    return df.select(*[
+        F.col(f"`{c}`").cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)
+    ])
+
+
 def reload(spark: SparkSession, name: str, df: DataFrame, truncate: bool = True) -> None:
-    """Optionally empty a table, then insert a query's result by position."""
-    df.write.insertInto(name, overwrite=truncate)
+    """Insert a query's result by position, first emptying the table when
+    ``truncate`` is set.
+
+    Emptying publishes the rows as a new version next to the table's current
+    folder instead of deleting files.
+    """
+    if not truncate:
+        append(spark, name, df)
+        return
+    rows = conform_to_table(spark, name, df)
+    parent = table_location(spark, name).rstrip("/").rsplit("/", 1)[0]
+    publish(spark, name, rows, parent)
 
 
 def publish(spark: SparkSession, name: str, df: DataFrame, base_dir: str) -> str:
@@ -76,7 +97,8 @@ def publish(spark: SparkSession, name: str, df: DataFrame, base_dir: str) -> str
     The previous folder is left untouched, so readers holding the old
     location keep a consistent snapshot. Returns the new location.
     """
-    location = f"{base_dir.rstrip('/')}/{name.replace('.', '_')}-{uuid.uuid4().hex[:12]}"
+    safe = name.replace("`", "").replace(".", "_")
+    location = f"{base_dir.rstrip('/')}/{safe}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(location)
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")

@@ -24,7 +24,7 @@ from starforge.operators.matching import (
 )
 from starforge.plans.plays import EVENT_ORDER, listener_plays, plays, typed_plays
 from starforge.session import work_path
-from starforge.sources.parquet import overwrite_fine_partitioned, overwrite_partitioned, read_back
+from starforge.sources.parquet import new_version, read_back, write_version
 from starforge.sources.tables import read_table
 
 # ------------------------------------------------------------------- users
@@ -219,12 +219,12 @@ def time_dim_millis(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_dim_seconds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Calendar dimension of play seconds, written partitioned by year and month.
 
-    Returns the dataset as read back from ``out_dir`` (a fresh folder under
-    the shared checkpoint folder when not given).
+    Each run writes a new version below ``out_dir`` (a fresh folder under the
+    shared checkpoint folder when not given), which replaces the earlier
+    output for readers of this result; returns the version read back.
     """
-    path = out_dir or work_path(spark, "time")
     rows = time_seconds_rows(read_table(spark, data_dir, "listen_events"))
-    overwrite_partitioned(rows, path, ["year", "month"])
+    path = write_version(rows, out_dir or work_path(spark, "time"), ["year", "month"])
     return read_back(spark, path, TIME_SCHEMA)
 
 
@@ -431,12 +431,12 @@ SONGS_PARTITIONED_SCHEMA = T.StructType([
 def songs_partitioned_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Songs written partitioned by year and artist, read back with their schema.
 
-    The write replaces earlier output. Reading with an explicit schema keeps
+    Each run writes a new version below ``out_dir``, replacing the earlier
+    output for readers of this result. Reading with an explicit schema keeps
     partition values as written: artist ids stay text, year stays an int.
     """
-    path = out_dir or work_path(spark, "songs")
-    overwrite_fine_partitioned(songs_one_per_id_rows(read_table(spark, data_dir, "song_catalogue")),
-                               path, ["year", "artist_id"])
+    rows = songs_one_per_id_rows(read_table(spark, data_dir, "song_catalogue"))
+    path = write_version(rows, out_dir or work_path(spark, "songs"), ["year", "artist_id"], fine=True)
     return read_back(spark, path, SONGS_PARTITIONED_SCHEMA)
 
 
@@ -449,14 +449,14 @@ def store_distributed(df: DataFrame, table: str, path: str, dist_key: str, sort_
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    (df.repartition(n, dist_key).write.mode("overwrite").bucketBy(n, dist_key).sortBy(sort_key)
+    (df.repartition(n, dist_key).write.mode("errorifexists").bucketBy(n, dist_key).sortBy(sort_key)
        .option("path", path).saveAsTable(table))
     return spark.table(table)
 
 
 def songs_distributed_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct songs stored co-located by artist and sorted by title, read back."""
-    path = out_dir or work_path(spark, "songs_bucketed")
+    path = new_version(out_dir or work_path(spark, "songs_bucketed"))
     name = f"songs_by_artist_{path.rsplit('-', 1)[-1]}"
     rows = songs_distinct_rows(read_table(spark, data_dir, "song_catalogue"))
     return store_distributed(rows, name, path, "artist_id", "title").select(

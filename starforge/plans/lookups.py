@@ -22,6 +22,7 @@ from starforge.functions.conform import to_int
 from starforge.operators.dedup import latest_per_key, one_per_key
 from starforge.plans.plays import EVENT_ORDER
 from starforge.session import work_path
+from starforge.sources.parquet import new_version
 from starforge.sources.csv import read_quoted_csv, write_quoted_csv
 from starforge.sources.tables import read_table
 
@@ -107,12 +108,13 @@ def write_keyed(df: DataFrame, path: str, partition_key: list[str], clustering_k
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     key = [*partition_key, *clustering_key]
-    df.repartitionByRange(n, *key).sortWithinPartitions(*key).write.mode("overwrite").parquet(path)
+    df.repartitionByRange(n, *key).sortWithinPartitions(*key).write.mode("errorifexists").parquet(path)
 
 
 def build_session_lookups(log: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the CSV extract and the three lookup tables; return their paths."""
-    root = out_dir.rstrip("/")
+    """Write the CSV extract and the three lookup tables as a new version
+    below ``out_dir``; return their paths."""
+    root = new_version(out_dir)
     paths = {
         "extract": f"{root}/play_extract",
         "plays_by_session": f"{root}/plays_by_session",
@@ -133,8 +135,9 @@ def consolidate_extract(spark: SparkSession, log_root: str, out_dir: str) -> Dat
     from starforge.sources.files import read_log_files
 
     log = read_log_files(spark, log_root, with_file=False)
-    write_quoted_csv(extract_rows(log), out_dir)
-    return read_quoted_csv(spark, out_dir, EXTRACT_SCHEMA)
+    path = new_version(out_dir)
+    write_quoted_csv(extract_rows(log), path)
+    return read_quoted_csv(spark, path, EXTRACT_SCHEMA)
 
 
 def read_lookup(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -150,7 +153,7 @@ def session_lookups_build(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def plays_by_user_session(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The user-and-session lookup table, stored keyed and sorted, read back."""
-    path = out_dir or work_path(spark, "plays_by_user_session")
+    path = new_version(out_dir or work_path(spark, "plays_by_user_session"))
     rows = plays_by_user_session_rows(read_table(spark, data_dir, "listen_events"))
     write_keyed(rows, path, ["user_id", "session_id"], ["item_in_session"])
     return read_lookup(spark, path, PLAYS_BY_USER_SESSION_SCHEMA)
@@ -158,7 +161,7 @@ def plays_by_user_session(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def listeners_by_song(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The song-and-listener lookup table, stored keyed and sorted, read back."""
-    path = out_dir or work_path(spark, "listeners_by_song")
+    path = new_version(out_dir or work_path(spark, "listeners_by_song"))
     rows = listeners_by_song_rows(read_table(spark, data_dir, "listen_events"))
     write_keyed(rows, path, ["song"], ["user_id"])
     return read_lookup(spark, path, LISTENERS_BY_SONG_SCHEMA)

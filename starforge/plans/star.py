@@ -49,7 +49,7 @@ from starforge.plans.dimensions import (
 from starforge.plans.plays import EVENT_ORDER, listener_plays, plays
 from starforge.session import work_path
 from starforge.sources.files import read_catalogue_files, read_log_files
-from starforge.sources.parquet import overwrite_fine_partitioned, overwrite_partitioned, read_back
+from starforge.sources.parquet import new_version, read_back, write_version
 from starforge.sources.tables import read_table
 from starforge.specs import LOG_FIELDS
 
@@ -243,6 +243,10 @@ def load_star_incremental(spark: SparkSession, log: DataFrame, catalogue: DataFr
 def load_star_lake(spark: SparkSession, log: DataFrame, catalogue: DataFrame, out_dir: str) -> dict[str, str]:
     """Rebuild a partitioned Parquet star; every write replaces the dataset.
 
+    Each dataset ``<out_dir>/<name>`` receives a new version folder per run;
+    the returned paths name the versions of this run, which replace the
+    earlier ones for readers (earlier files are never deleted by the job).
+
     songs are partitioned by year and artist, time and songplays by year and
     month. Plays join the one-row-per-id songs on title and artist name
     (computed once more from the catalogue rather than listed back from its
@@ -250,11 +254,12 @@ def load_star_lake(spark: SparkSession, log: DataFrame, catalogue: DataFrame, ou
     dataset paths.
     """
     root = out_dir.rstrip("/")
-    paths = {n: f"{root}/{n}" for n in ("songs", "artists", "users", "time", "songplays")}
-    overwrite_fine_partitioned(songs_one_per_id_rows(catalogue), paths["songs"], ["year", "artist_id"])
-    artists_one_per_id_rows(catalogue).write.mode("overwrite").parquet(paths["artists"])
-    users_latest_rows(log).write.mode("overwrite").parquet(paths["users"])
-    overwrite_partitioned(time_seconds_rows(log), paths["time"], ["year", "month"])
+    paths = {
+        "songs": write_version(songs_one_per_id_rows(catalogue), f"{root}/songs", ["year", "artist_id"], fine=True),
+        "artists": write_version(artists_one_per_id_rows(catalogue), f"{root}/artists"),
+        "users": write_version(users_latest_rows(log), f"{root}/users"),
+        "time": write_version(time_seconds_rows(log), f"{root}/time", ["year", "month"]),
+    }
 
     matched = match_title_artist(plays(log), songs_one_per_id_rows(catalogue))
     fact = _fact_columns(matched, millis_to_second("ts"))
@@ -262,7 +267,7 @@ def load_star_lake(spark: SparkSession, log: DataFrame, catalogue: DataFrame, ou
         "month", F.month("start_time").cast("int")
     )
     fact = sparse_key(fact).select(*[f.name for f in LAKE_SONGPLAYS_SCHEMA.fields])
-    overwrite_partitioned(fact, paths["songplays"], ["year", "month"])
+    paths["songplays"] = write_version(fact, f"{root}/songplays", ["year", "month"])
     return paths
 
 
@@ -381,8 +386,9 @@ def quality_gate(report: DataFrame, report_dir: str, stop_on_failure: bool = Tru
     Returns the one-row summary ``(checks, failed, passed)``; with
     ``stop_on_failure`` a failed gate raises after the report is written.
     """
-    report.write.mode("overwrite").parquet(report_dir)
-    written = report.sparkSession.read.parquet(report_dir)
+    path = new_version(report_dir)
+    report.write.mode("errorifexists").parquet(path)
+    written = report.sparkSession.read.parquet(path)
     summary = quality.summarize(written)
     if stop_on_failure:
         quality.enforce(summary.first())

@@ -19,7 +19,7 @@ _QUOTING = {
 }
 
 
-def write_quoted_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_quoted_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a CSV dataset with a header line and every field quoted.
 
     Each task writes its own part file with its own header, so the extract

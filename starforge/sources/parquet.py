@@ -1,47 +1,70 @@
-"""Parquet datasets: overwrite, partitioned overwrite and append, read back."""
+"""Parquet datasets written as immutable versions, and read back by schema.
+
+Jobs never delete or overwrite existing files. A dataset that a job
+"replaces" is written to a fresh version folder under its root
+(:func:`new_version`); readers are handed the new folder (or a catalog table
+is repointed to it, see :func:`starforge.operators.loading.publish`), and
+earlier versions stay in place for readers still using them until the
+owner expires them. Appends add files next to the existing ones.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Write modes that never remove existing files.
+SAFE_MODES = ("append", "error", "errorifexists", "ignore")
 
-def overwrite(df: DataFrame, path: str) -> None:
-    """Replace the dataset at ``path``."""
-    df.write.mode("overwrite").parquet(path)
 
+def new_version(root: str) -> str:
+    """A fresh folder below ``root`` whose name sorts by creation time."""
+    return f"{root.rstrip('/')}/v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
-def overwrite_partitioned(df: DataFrame, path: str, cols: list[str]) -> None:
-    """Replace the dataset at ``path``, one folder per value of ``cols``.
 
-    A ``REBALANCE`` on the partition columns clusters rows so each folder
-    receives few files, while adaptive execution splits a value that holds
-    a large share of rows (a busy month of facts) over several writers.
-    """
-    df.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
+def _check_mode(mode: str) -> str:
+    if mode not in SAFE_MODES:
+        raise ValueError(f"write mode {mode!r} would remove files; use one of {SAFE_MODES} "
+                         "or write a new version")
+    return mode
 
 
-def overwrite_fine_partitioned(df: DataFrame, path: str, cols: list[str], num_writers: int | None = None) -> None:
-    """Replace the dataset at ``path`` for layouts with many small partition values.
+def write_version(df: DataFrame, root: str, partition_cols: list[str] | None = None,
+                  fine: bool = False) -> str:
+    """Write ``df`` as a new version of the dataset at ``root``; return its folder.
 
-    When there are thousands of folders of a few rows each (songs by year and
-    artist), the cost is one file per folder, not the data volume, so the
-    rows are hashed on the partition columns into a fixed number of writer
-    tasks rather than into as few tasks as the data size would suggest.
-    No single value is large here: an artist has a bounded number of songs.
+    With ``partition_cols`` the rows are laid out one folder per value:
+    coarse layouts (months of facts) go through a ``REBALANCE`` so adaptive
+    execution splits a value holding many rows over several writers; fine
+    layouts (``fine=True``: thousands of small values such as songs by year
+    and artist) hash rows into a fixed number of writer tasks, since there
+    the cost is one file per folder rather than the data volume.
     """
-    n = num_writers or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    df.repartition(n, *cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
+    path = new_version(root)
+    if partition_cols:
+        if fine:
+            n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+            df = df.repartition(n, *partition_cols)
+        else:
+            df = df.hint("rebalance", *partition_cols)
+        df.write.mode("errorifexists").partitionBy(*partition_cols).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
+    return path
 
 
 def write_partitioned(df: DataFrame, path: str, cols: list[str], mode: str = "append") -> None:
-    """Write ``df`` under ``path`` partitioned by ``cols`` with the given mode.
+    """Add ``df`` under ``path`` partitioned by ``cols``.
 
     A ``REBALANCE`` on the partition columns lets adaptive execution split a
     partition value that holds a large share of rows into several files.
+    ``mode`` is ``append`` (default), ``errorifexists`` or ``ignore``.
     """
     balanced = df.hint("rebalance", *cols)
-    balanced.write.mode(mode).partitionBy(*cols).parquet(path)
+    balanced.write.mode(_check_mode(mode)).partitionBy(*cols).parquet(path)
 
 
 def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
