@@ -40,13 +40,16 @@ def write_version(df: DataFrame, root: str, partition_cols: list[str] | None = N
     coarse layouts (months of facts) go through a ``REBALANCE`` so adaptive
     execution splits a value holding many rows over several writers; fine
     layouts (``fine=True``: thousands of small values such as songs by year
-    and artist) hash rows into a fixed number of writer tasks, since there
-    the cost is one file per folder rather than the data volume.
+    and artist) hash rows into a fixed number of writer tasks (at least four
+    per core, since creating files waits on storage), because there the cost
+    is one file per folder rather than the data volume.
     """
     path = new_version(root)
     if partition_cols:
         if fine:
-            n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+            spark = df.sparkSession
+            n = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
+                    4 * spark.sparkContext.defaultParallelism)
             df = df.repartition(n, *partition_cols)
         else:
             df = df.hint("rebalance", *partition_cols)
