@@ -26,6 +26,10 @@ RECOMMENDED_CONF = {
     # file and folder, so merging everything into one writer task is slower
     # than the task overhead saved. Large shuffles are unaffected.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Streaming de-duplication keeps days of play keys; RocksDB holds that
+    # state on local disk instead of the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
