@@ -8,7 +8,6 @@ half up, as the warehouse does on insert.
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from starforge.functions.time import _col
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.conform import duration_key
-from starforge.functions.time import calendar_parts, millis_to_timestamp, utc_day
+from starforge.functions.time import millis_to_timestamp, utc_day
 from starforge.plans.plays import EVENT_KEY, EVENT_ORDER, plays, unique_events, unique_plays
 from starforge.sources.tables import read_table
 
