@@ -395,3 +395,44 @@ def arrivals_by_mode_visa(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly arrivals by travel mode and reason for travel, for seasonal reports."""
     formats = parse_label_formats(read_table(spark, data_dir, "label_lines")).checkpoint(eager=True)
     return count_arrivals_by_mode_visa(read_table(spark, data_dir, "arrivals"), formats)
+
+
+# ----------------------------------------------- seasonality at destinations
+
+def port_month_seasonality(arrivals: DataFrame, temps: DataFrame, ports: DataFrame) -> DataFrame:
+    """Arrivals per valid port and month beside the mean temperature, in that
+    calendar month, of the cities tagged to the port.
+
+    Both sides are reduced to one row per (port, month) before they meet:
+    arrivals by a grouped count, temperatures by a grouped mean over the
+    readings of tagged cities.
+    """
+    counts = keep_valid_ports(arrivals, ports).groupBy(
+        "i94port", F.col("i94mon").cast("int").alias("month")).agg(F.count(F.lit(1)).alias("arrivals"))
+    tags = match_cities(temps, ports).where(F.col("i94port").isNotNull()).withColumnRenamed("city", "__tag_city")
+    readings = valid_readings(temps).select(
+        "City", F.substring("dt", 6, 2).cast("int").alias("month"),
+        F.col("AverageTemperature").try_cast("double").alias("t"),
+    )
+    monthly = readings.join(broadcast_if_small(tags), F.col("City") == F.col("__tag_city"), "inner").groupBy(
+        "i94port", "month").agg(F.avg("t").alias("mean_temperature"))
+    return counts.join(monthly, ["i94port", "month"], "left").select("i94port", "month", "arrivals", "mean_temperature")
+
+
+def port_temperature_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly arrivals per port with the destination's mean temperature that month."""
+    return port_month_seasonality(
+        read_table(spark, data_dir, "arrivals"),
+        read_table(spark, data_dir, "city_temperatures"),
+        _ports(spark, data_dir),
+    )
+
+
+PORT_TEMPERATURE_SEASONALITY_SQL = f"""WITH {_PORTS_CTE}, {_VALID_TEMPS_CTE}, {_CITY_PORT_CTE},
+counts AS (SELECT i94port, CAST(i94mon AS INTEGER) AS month, count(*) AS arrivals FROM arrivals
+           WHERE i94port IN (SELECT code FROM ports) GROUP BY 1, 2),
+monthly AS (SELECT cp.i94port, CAST(substr(v.dt, 6, 2) AS INTEGER) AS month,
+                   avg(CAST(v.AverageTemperature AS DOUBLE)) AS mean_temperature
+            FROM valid v JOIN city_port cp ON cp.city = v.City WHERE cp.i94port IS NOT NULL GROUP BY 1, 2)
+SELECT c.i94port, c.month, c.arrivals, m.mean_temperature
+FROM counts c LEFT JOIN monthly m ON m.i94port = c.i94port AND m.month = c.month"""
