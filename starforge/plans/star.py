@@ -109,7 +109,9 @@ SONGPLAY_COLUMNS = [f.name for f in SONGPLAYS_SCHEMA.fields]
 
 
 def _ensure(spark: SparkSession, db: str, base_dir: str, tables: dict[str, tuple[T.StructType, list[str] | None]]) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    # The database keeps its folder under the load's base folder, so nothing
+    # lands in the session's default warehouse location.
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{base_dir.rstrip('/')}/_database'")
     for name, (schema, parts) in tables.items():
         loading.create_table(spark, f"`{db}`.{name}", schema, f"{base_dir.rstrip('/')}/{name}", parts)
 
@@ -473,7 +475,7 @@ def check_sql_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scalar SQL checks on the reloaded users and songs; raises at the first failure."""
     db = _fresh_db("star_reload")
     base = work_path(spark, db)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{base}/_database'")
     log = read_table(spark, data_dir, "listen_events")
     cat = read_table(spark, data_dir, "song_catalogue")
     loading.create_table(spark, f"`{db}`.users", USERS_SCHEMA, f"{base}/users")
