@@ -62,6 +62,14 @@ def extract_rows(log: DataFrame) -> DataFrame:
     return _has_artist(log).select(*[F.col(c).cast(EXTRACT_SCHEMA[c].dataType) for c in EXTRACT_COLUMNS])
 
 
+def extract_from_csv_events(events: DataFrame) -> DataFrame:
+    """The extract from spreadsheet-layout event rows, columns taken by position."""
+    from starforge.operators.projection import EXTRACT_POSITIONS, select_by_position
+
+    picked = select_by_position(events, EXTRACT_POSITIONS, EXTRACT_COLUMNS)
+    return _has_artist(picked).select(*[F.col(c).cast(EXTRACT_SCHEMA[c].dataType) for c in EXTRACT_COLUMNS])
+
+
 # ------------------------------------------------------------ the tables
 
 def plays_by_session_rows(events: DataFrame) -> DataFrame:

@@ -63,3 +63,18 @@ def test_json_log_tree_with_explicit_schema(spark, tmp_out):
     assert rows[1].artist == "B" and rows[1].itemInSession is None
     assert rows[0].source_file.endswith("2018-11-01-events.json")
     assert F is not None
+
+
+def test_extract_by_position_from_spreadsheet_rows(spark, tmp_out):
+    from starforge.plans.lookups import EXTRACT_COLUMNS, extract_from_csv_events
+
+    header = ("artist,auth,firstName,gender,itemInSession,lastName,length,level,location,method,page,"
+              "registration,sessionId,song,status,ts,userId")
+    # Made-up spreadsheet export with one play and one row without an artist.
+    body = ('"A",Logged In,Ann,F,3,Lee,201.5,free,"Town, ST",PUT,NextSong,1.54111E+12,139,Song,200,1.57522E+12,12\r\n'
+            ',Logged In,Ann,F,4,Lee,,free,"Town, ST",GET,Home,1.54111E+12,139,,200,1.57522E+12,12\r\n')
+    with open(os.path.join(tmp_out, "day.csv"), "w", newline="") as f:
+        f.write(header + "\r\n" + body)
+    rows = extract_from_csv_events(read_event_csv(spark, tmp_out)).collect()
+    assert len(rows) == 1 and list(rows[0].asDict()) == EXTRACT_COLUMNS
+    assert (rows[0].artist, rows[0].sessionId, rows[0].userId, rows[0].song) == ("A", 139, "12", "Song")
