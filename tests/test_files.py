@@ -1,7 +1,6 @@
 import os
 
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 
 from starforge.plans.arrivals import ARRIVALS_SCHEMA
 from starforge.sources.csv import read_event_csv, read_quoted_csv, write_quoted_csv
@@ -62,7 +61,6 @@ def test_json_log_tree_with_explicit_schema(spark, tmp_out):
     assert rows[0].itemInSession == 1 and rows[0].userId == "7"
     assert rows[1].artist == "B" and rows[1].itemInSession is None
     assert rows[0].source_file.endswith("2018-11-01-events.json")
-    assert F is not None
 
 
 def test_extract_by_position_from_spreadsheet_rows(spark, tmp_out):
