@@ -96,3 +96,37 @@ def test_lake_profile_writes_new_versions(spark, tmp_out):
     songs = star.read_back(spark, second["songs"], star.LAKE_SONGS_SCHEMA).collect()
     assert {(r.song_id, r.year, r.artist_id) for r in songs} == {
         ("S1", 2015, "AR1"), ("S2", 0, "AR2"), ("S3", 0, "AR3"), ("S4", 0, "AR3")}
+
+
+def test_sql_checks_write_the_report_row_before_raising(spark, tmp_out):
+    import pytest
+
+    from starforge.operators.quality import QualityCheckError
+
+    log, cat = _inputs(spark)
+    db, base = "star_reload_gate_test", os.path.join(tmp_out, "gate")
+    checks = [
+        ("SELECT count(*) FROM {db}.users WHERE user_id IS NULL", 0, "users", "user_id"),
+        ("SELECT count(*) FROM {db}.songs", 0, "songs", "song_id"),          # fails: four songs
+        ("SELECT count(*) FROM {db}.artists", 0, "artists", "artist_id"),    # never reached
+    ]
+    report = os.path.join(tmp_out, "report")
+    with pytest.raises(QualityCheckError):
+        star.load_star_reload(spark, log, cat, db, base, checks=checks, report_dir=report)
+    rows = sorted((r.table_name, r.observed, r.passed) for r in spark.read.parquet(report).collect())
+    assert rows == [("songs", 4, False), ("users", 0, True)]
+
+
+def test_quality_gate_stops_only_when_asked(spark, tmp_out):
+    import pytest
+
+    from starforge.operators.quality import QualityCheckError, not_null
+
+    df = spark.createDataFrame([(None,)], "k int")
+    report = not_null(df, "t", ["k"])
+    summary = star.quality_gate(report, os.path.join(tmp_out, "r1"), stop_on_failure=False).first()
+    assert (summary.checks, summary.failed, summary.passed) == (1, 1, False)
+    with pytest.raises(QualityCheckError):
+        star.quality_gate(report, os.path.join(tmp_out, "r2"), stop_on_failure=True)
+    written = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(tmp_out, "r2"))
+    assert written.count() == 1
