@@ -404,3 +404,39 @@ SELECT level, CAST(floor(minutes / 15) * 15 AS INTEGER) AS bucket_start_minutes,
        CAST(sum(plays) AS BIGINT) AS plays
 FROM s GROUP BY 1, 2
 """
+
+
+# ------------------------------------------------------ weekly retention
+
+def weekly_retention(log: DataFrame) -> DataFrame:
+    """Per UTC week (Monday start): listeners with a play, and how many of
+    them play again in the following week.
+
+    Plays are reduced to distinct (listener, week) pairs first; the join of
+    each week with the next is then on pairs, not plays.
+    """
+    week = F.to_date(F.date_trunc("week", millis_to_timestamp("ts")))
+    pairs = plays(log).where(_non_empty_user()).select("userId", week.alias("week_start")).distinct()
+    following = pairs.select(F.col("userId").alias("__user"), F.date_sub("week_start", 7).alias("__week"))
+    flagged = pairs.join(following, (pairs.userId == following.__user) & (pairs.week_start == following.__week), "left")
+    out = flagged.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("listeners"),
+        F.count_if(F.col("__user").isNotNull()).alias("returning"),
+    )
+    return out.withColumn("retention", (F.col("returning") / F.col("listeners")).cast("double"))
+
+
+def listener_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each week's listeners who play again the next week."""
+    return weekly_retention(read_table(spark, data_dir, "listen_events"))
+
+
+LISTENER_RETENTION_WEEKLY_SQL = """
+WITH p AS (SELECT DISTINCT userId, CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week_start
+           FROM listen_events WHERE page = 'NextSong' AND userId <> ''),
+f AS (SELECT p.week_start, EXISTS (SELECT 1 FROM p q WHERE q.userId = p.userId
+                                   AND q.week_start = p.week_start + INTERVAL 7 DAY) AS back FROM p)
+SELECT week_start, count(*) AS listeners, count(*) FILTER (WHERE back) AS returning,
+       CAST(count(*) FILTER (WHERE back) AS DOUBLE) / count(*) AS retention
+FROM f GROUP BY week_start
+"""
