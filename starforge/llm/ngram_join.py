@@ -217,7 +217,9 @@ def ngram_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFra
     profiles = stored(docs.mapInArrow(_profiles(width), "doc_id long, n long, d1 long, d2 long")
                       .groupBy("doc_id").agg(F.max(F.struct("n", "d1", "d2")).alias("p")).select("doc_id", "p.*"),
                       "profiles")
-    classes = profiles.where("n > 0").groupBy("n", "d1", "d2").agg(F.min("doc_id").alias("doc"))
+    classes = profiles.where("n > 0").groupBy("n", "d1", "d2").agg(F.min("doc_id").alias("doc"), F.count("*").alias("found"))
+    # Stored, so that the join below can split the rows of a large class.
+    classes = stored(classes.where("found > 1").drop("found"), "classes")
     members = stored(profiles.join(classes, ["n", "d1", "d2"], "left")
                      .select("doc_id", "n", F.coalesce("doc", "doc_id").alias("doc")), "members")
 
@@ -226,11 +228,12 @@ def ngram_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFra
     cells = (docs.mapInArrow(_dealt(width, blocks), "block long, base long, docs binary, keys binary")
              .groupBy("block").applyInPandas(_shared(blocks), "doc_id long, gram long"))
     enough = F.expr(f"100 * size(grams) >= {percent} * n")
-    sets = (cells.groupBy("doc_id").agg(F.collect_list("gram").alias("grams")).join(members, "doc_id").where(enough)
+    # Dealt out before they are collected: lists of one n-gram would take more room than the cells.
+    sets = (cells.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("gram").alias("grams")).join(members, "doc_id").where(enough)
             .groupBy("doc").agg(F.max_by(F.struct("n", "grams"), "n").alias("s")).select("doc", "s.*"))
     cells = stored(sets, "sets").select("doc", "n", F.explode("grams").alias("gram"))
     shared = cells.groupBy("gram").agg(F.count("*").alias("found")).where("found > 1")
-    sets = (cells.join(shared, "gram").groupBy("doc", "n")
+    sets = (cells.join(shared, "gram").repartition("doc", "n").groupBy("doc", "n")
             .agg(F.sort_array(F.collect_list(F.struct("found", "gram"))).alias("grams"))
             .select("doc", "n", F.col("grams.gram").alias("grams")).where(enough))
     joined = components(_links(stored(sets, "shared"), percent))
