@@ -36,8 +36,8 @@ def _hashed(batches):
         hashes = pd.util.hash_array(np.array(known, object), categorize=False).view(np.int64) if known else np.zeros(0, np.int64)
         words = np.array([len(k.split()) for k in known], np.int32)
         offsets = pa.array(np.concatenate([[0], np.cumsum([len(t) for t in lines])]), pa.int32())
-        yield pa.record_batch([batch["doc"], pa.ListArray.from_arrays(offsets, pa.array(hashes[at])),
-                               pa.ListArray.from_arrays(offsets, pa.array(words[at]))], ["doc", "lines", "words"])
+        yield pa.record_batch([batch["doc_id"], batch["print"], pa.ListArray.from_arrays(offsets, pa.array(hashes[at])),
+                               pa.ListArray.from_arrays(offsets, pa.array(words[at]))], ["doc_id", "print", "lines", "words"])
 
 
 def _longest_rise(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -82,66 +82,76 @@ def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
-def _aligned(batches):
-    """Lines of the later document that align with the earlier one."""
-    for batch in batches:
-        found = [[later for _, later in patience(a, b)]
-                 for a, b in zip(batch["first_lines"].to_pylist(), batch["lines"].to_pylist())]
-        yield pa.record_batch([batch["doc"], pa.array(found, pa.list_(pa.int32()))], ["doc", "found"])
+def common_blocks(first: list[int], later: list[int], words: list[int], min_words: int) -> list[int]:
+    """Lines of ``later`` in aligned blocks of ``min_words`` words or more."""
+    found, block, before = [], [], None
+    for pair in [*patience(first, later), None]:
+        if before and pair != (before[0] + 1, before[1] + 1):
+            if sum(words[k] for k in block) >= min_words:
+                found += block
+            block = []
+        if pair:
+            block.append(pair[1])
+        before = pair
+    return found
 
 
-def _removed(min_words: int):
-    """Texts without their aligned blocks of ``min_words`` words or more."""
+def _aligned(min_words: int):
+    """Lines of the later document that repeat a passage of the earlier one."""
     def run(batches):
         for batch in batches:
-            texts, removed = batch["text"].to_pylist(), [0] * batch.num_rows
-            for row in np.flatnonzero(batch["_found"].is_valid().to_numpy(zero_copy_only=False)).tolist():
-                lines = LINE.findall(texts[row])
-                gone = np.zeros(len(lines) + 2, bool)
-                gone[np.array(batch["_found"][row].as_py(), np.int64) + 1] = True
-                edges = np.flatnonzero(gone[1:] != gone[:-1])
-                for start, end in zip(edges[::2], edges[1::2]):
-                    words = sum(len(line.split()) for line in lines[start:end])
-                    if words >= min_words:
-                        lines[start:end] = [""] * (end - start)
-                        removed[row] += words
-                if removed[row]:
-                    texts[row] = "".join(lines)
-            kept = [pa.array(texts, pa.string()) if name == "text" else batch[name] for name in batch.schema.names if name != "_found"]
-            yield pa.record_batch([*kept, pa.array(removed, pa.int64())],
-                                  [*(name for name in batch.schema.names if name != "_found"), "_removed"])
+            found = [common_blocks(*row, min_words) for row in zip(*(batch[c].to_pylist() for c in ("first_lines", "lines", "words")))]
+            yield pa.record_batch([batch["doc_id"], batch["print"], pa.array(found, pa.list_(pa.int32()))], ["doc_id", "print", "found"])
     return run
 
 
+def _removed(batches):
+    """Texts without the lines numbered in ``_found``."""
+    for batch in batches:
+        texts, removed = batch["text"].to_pylist(), [0] * batch.num_rows
+        for row in np.flatnonzero(batch["_found"].is_valid().to_numpy(zero_copy_only=False)).tolist():
+            lines = LINE.findall(texts[row])
+            for k in batch["_found"][row].as_py():
+                removed[row] += len(lines[k].split())
+                lines[k] = ""
+            texts[row] = "".join(lines)
+        names = [n for n in batch.schema.names if n != "_found"]
+        yield pa.record_batch([*(pa.array(texts, pa.string()) if n == "text" else batch[n] for n in names),
+                               pa.array(removed, pa.int64())], [*names, "_removed"])
+
+
 def drop_repeated_passages(docs: DataFrame, min_words: int = 30, count: str = "removed_words") -> DataFrame:
     """``docs`` with repeated passages left in the first document only.
 
     A passage is a run of lines of ``min_words`` words or more that a document
     with a smaller ``doc_id`` has too. All rows and columns stay; ``text``
     shrinks, down to an empty text for a full copy, and the column named
-    ``count`` tells by how many words. Null texts stay null. Repeated rows are
-    one document; different texts under one id count in the order of a hash.
-    Texts without an id come first and lose nothing to each other's copies.
+    ``count`` tells by how many words. Null texts and rows without an id are
+    left alone. Repeated rows are one document; different texts under one id
+    are parts of one and lose nothing to each other.
     """
-    doc = F.struct("doc_id", F.xxhash64("text").alias("print")).alias("doc")
-    kind = f"doc struct<doc_id:{docs.schema['doc_id'].dataType.simpleString()},print:bigint>"
-    lines = stored(docs.where("text IS NOT NULL").select(doc, "text")
-                   .mapInArrow(_hashed, f"{kind}, lines array<bigint>, words array<int>"), "lines").dropDuplicates(["doc"])
-    each = lines.select("doc", F.posexplode(F.arrays_zip("lines", "words"))).select("doc", "pos", "col.*")
-    repeated = each.groupBy("lines").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    kind = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, print bigint"
+    doc = ["doc_id", "print"]
+    lines = stored(docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("print"), "text")
+                   .mapInArrow(_hashed, f"{kind}, lines array<bigint>, words array<int>"), "lines")
+    each = lines.select(*doc, F.posexplode(F.arrays_zip("lines", "words"))).select(*doc, "pos", "col.*")
+    repeated = each.groupBy("lines").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    # Stored, so that the join below can split the rows of a very common line.
+    repeated = stored(repeated.where("first < last").drop("last"), "repeated")
     # Runs of consecutive lines that all occur elsewhere, long enough to be a passage.
-    shared = (each.join(repeated.select("lines", "first"), "lines")
-              .withColumn("run", F.expr("pos - row_number() OVER (PARTITION BY doc ORDER BY pos)"))
-              .withColumn("size", F.expr("sum(words) OVER (PARTITION BY doc, run)")))
-    pairs = shared.where((F.col("size") >= min_words) & (F.col("first") < F.col("doc"))).select("doc", "first").distinct()
-    firsts = lines.select(F.col("doc").alias("first"), F.col("lines").alias("first_lines"))
-    aligned = (stored(pairs, "pairs").join(lines.select("doc", "lines"), "doc").join(firsts, "first")
-               .select("doc", "lines", "first_lines").mapInArrow(_aligned, f"{kind}, found array<int>"))
-    found = aligned.groupBy("doc").agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("_found"))
-    found = found.where("size(_found) > 0").select(F.col("doc.doc_id").alias("_id"), F.col("doc.print").alias("_print"), "_found")
+    shared = (each.join(repeated, "lines").dropDuplicates([*doc, "pos"])
+              .withColumn("run", F.expr("pos - row_number() OVER (PARTITION BY doc_id, print ORDER BY pos)"))
+              .withColumn("size", F.expr("sum(words) OVER (PARTITION BY doc_id, print, run)")))
+    pairs = stored(shared.where((F.col("size") >= min_words) & (F.col("first") < F.col("doc_id"))).select(*doc, "first").distinct(), "pairs")
+    own = lines.dropDuplicates(doc)
+    firsts = lines.select(F.col("doc_id").alias("first"), F.col("lines").alias("first_lines"))
+    aligned = (pairs.join(own, doc).join(firsts, "first").select(*doc, "lines", "words", "first_lines")
+               .mapInArrow(_aligned(min_words), f"{kind}, found array<int>"))
+    found = aligned.groupBy(*doc).agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("_found"))
+    found = found.where("size(_found) > 0").withColumnsRenamed({"doc_id": "_id", "print": "_print"})
     whole = docs.join(found, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_print")), "left")
     schema = docs.select("*").withColumn("_removed", F.lit(0).cast("long")).schema
-    return whole.select(*docs.columns, "_found").mapInArrow(_removed(min_words), schema).withColumnRenamed("_removed", count)
+    return whole.select(*docs.columns, "_found").mapInArrow(_removed, schema).withColumnRenamed("_removed", count)
 
 
 def documents_without_repeats(spark, data_dir: str) -> DataFrame:
