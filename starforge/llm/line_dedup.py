@@ -19,6 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starforge.llm.storage import stored
 from starforge.llm.words import slices
@@ -105,19 +106,21 @@ def _aligned(min_words: int):
     return run
 
 
-def _removed(batches):
-    """Texts without the lines numbered in ``_found``."""
-    for batch in batches:
-        texts, removed = batch["text"].to_pylist(), [0] * batch.num_rows
-        for row in np.flatnonzero(batch["_found"].is_valid().to_numpy(zero_copy_only=False)).tolist():
-            lines = LINE.findall(texts[row])
-            for k in batch["_found"][row].as_py():
-                removed[row] += len(lines[k].split())
-                lines[k] = ""
-            texts[row] = "".join(lines)
-        names = [n for n in batch.schema.names if n != "_found"]
-        yield pa.record_batch([*(pa.array(texts, pa.string()) if n == "text" else batch[n] for n in names),
-                               pa.array(removed, pa.int64())], [*names, "_removed"])
+def _removed(count: str):
+    """Texts without the lines numbered in ``_found``, and the words these had."""
+    def run(batches):
+        for batch in batches:
+            texts, removed = batch["text"].to_pylist(), [0] * batch.num_rows
+            for row in np.flatnonzero(batch["_found"].is_valid().to_numpy(zero_copy_only=False)).tolist():
+                lines = LINE.findall(texts[row])
+                for k in batch["_found"][row].as_py():
+                    removed[row] += len(lines[k].split())
+                    lines[k] = ""
+                texts[row] = "".join(lines)
+            names = [n for n in batch.schema.names if n != "_found"]
+            yield pa.record_batch([*(pa.array(texts, pa.string()) if n == "text" else batch[n] for n in names),
+                                   pa.array(removed, pa.int64())], [*names, count])
+    return run
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = 30, count: str = "removed_words") -> DataFrame:
@@ -150,8 +153,8 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 30, count: str = "r
     found = aligned.groupBy(*doc).agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("_found"))
     found = found.where("size(_found) > 0").withColumnsRenamed({"doc_id": "_id", "print": "_print"})
     whole = docs.join(found, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_print")), "left")
-    schema = docs.select("*").withColumn("_removed", F.lit(0).cast("long")).schema
-    return whole.select(*docs.columns, "_found").mapInArrow(_removed, schema).withColumnRenamed("_removed", count)
+    schema = T.StructType([*docs.schema.fields, T.StructField(count, T.LongType())])
+    return whole.select(*docs.columns, "_found").mapInArrow(_removed(count), schema)
 
 
 def documents_without_repeats(spark, data_dir: str) -> DataFrame:
