@@ -304,7 +304,7 @@ def load_star_reload(
     base_dir: str,
     checks: list[tuple[str, object, str, str]] | None = None,
     report_dir: str | None = None,
-) -> DataFrame:
+) -> DataFrame | None:
     """Restage, truncate-and-reload the fact and dimensions, then gate on checks.
 
     Staging tables are emptied and refilled; the fact loads first because the
@@ -330,8 +330,11 @@ def load_star_reload(
     return run_sql_checks(spark, db, checks if checks is not None else RELOAD_CHECKS, report_dir)
 
 
-def run_sql_checks(spark: SparkSession, db: str, checks, report_dir: str | None = None) -> DataFrame:
-    """Run scalar SQL checks in order; write each report row, raise at the first failure."""
+def run_sql_checks(spark: SparkSession, db: str, checks, report_dir: str | None = None) -> DataFrame | None:
+    """Run scalar SQL checks in order; write each report row, raise at the first failure.
+
+    Returns the report, or None when there is nothing to check.
+    """
     reports = []
     for sql, expected, table, column in checks:
         row = quality.sql_expectation(spark, sql.format(db=f"`{db}`"), expected, table, column)
@@ -340,7 +343,7 @@ def run_sql_checks(spark: SparkSession, db: str, checks, report_dir: str | None
             row.write.mode("append").parquet(report_dir)
         if not row.first()["passed"]:
             raise quality.QualityCheckError(f"check on {table}.{column} failed")
-    return quality.combine(reports)
+    return quality.combine(reports) if reports else None
 
 
 def reload_tables(spark: SparkSession, db: str) -> dict[str, DataFrame]:
@@ -429,19 +432,23 @@ def star_load_incremental(spark: SparkSession, data_dir: str, base_dir: str | No
     return spark.table(f"`{db}`.songplays")
 
 
-def build_reload_star(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> str:
-    """Reload-profile star over a data folder; returns its database name."""
+def build_reload_star(spark: SparkSession, data_dir: str, base_dir: str | None = None, gate: bool = False) -> str:
+    """Reload-profile star over a data folder; returns its database name.
+
+    With ``gate``, the load stops at the first failed SQL check; reports on the
+    tables are built without it, so that they can show what fails.
+    """
     db = _fresh_db("star_reload")
     base = base_dir or work_path(spark, db)
     load_star_reload(spark, read_table(spark, data_dir, "listen_events"),
                      read_table(spark, data_dir, "song_catalogue"), db, base,
-                     report_dir=f"{base}/sql_checks")
+                     checks=None if gate else [], report_dir=f"{base}/sql_checks")
     return db
 
 
 def star_load_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Truncate-and-reload star with its SQL gate; returns the fact."""
-    return spark.table(f"`{build_reload_star(spark, data_dir)}`.songplays")
+    return spark.table(f"`{build_reload_star(spark, data_dir, gate=True)}`.songplays")
 
 
 def time_dim_per_fact_row(spark: SparkSession, data_dir: str) -> DataFrame:

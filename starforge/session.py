@@ -15,8 +15,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC wall time, adaptive execution with skew
-# handling, and no automatic broadcast of tables whose size was not checked.
+# Settings every job relies on: UTC wall time and adaptive execution with skew
+# handling.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

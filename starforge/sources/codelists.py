@@ -6,9 +6,8 @@ a quote inside a label is written twice. The parsers work on a DataFrame of
 makes from text files.
 
 The label catalogue is a stateful text: formats open with ``value NAME`` and
-close at the next ``;``, and ``/* ... */`` comments can span lines. The state
-is carried with running counts over the lines of one file (window functions
-partitioned by file), so each file is parsed in one task. Code lists are
+close at the next ``;``, and ``/* ... */`` comments can span lines. Each file is
+parsed in one task. Code lists are
 bounded reference data, a few hundred lines each.
 """
 
@@ -47,25 +46,14 @@ def parse_label_formats(lines: DataFrame) -> DataFrame:
     """
     if "file_name" not in lines.columns:
         lines = lines.withColumn("file_name", F.lit(""))
+    # Comments don't nest and may span lines: cut them from the whole text. One
+    # that spans lines leaves a line break, so entries around it stay apart.
+    listed = F.sort_array(F.collect_list(F.struct("line_no", F.coalesce("line", F.lit("")).alias("line"))))
+    whole = lines.groupBy("file_name").agg(F.array_join(listed["line"], "\n").alias("text"))
+    text = F.regexp_replace("text", r"(?s)/\*[^\n]*?\*/|/\*.*?(\n).*?\*/|/\*.*\z", "$1")
+    code_text = whole.select("file_name", F.posexplode(F.split(text, "\n")).alias("line_no", "__text"))
     w_before = Window.partitionBy("file_name").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
 
-    line = F.col("line")
-    opens = F.size(F.split(line, r"/\*")) - 1
-    closes = F.size(F.split(line, r"\*/")) - 1
-    staged = lines.select(
-        "file_name", "line_no", "line",
-        (F.coalesce(F.sum(opens).over(w_before), F.lit(0))
-         - F.coalesce(F.sum(closes).over(w_before), F.lit(0))).alias("__depth"),
-    )
-    # Text outside comments: drop the tail of a comment begun on an earlier
-    # line, complete comments, then an unfinished comment at the end.
-    text = F.when(F.col("__depth") > 0,
-                  F.when(line.contains("*/"), F.regexp_replace(line, r"^.*?\*/", "")).otherwise(F.lit(""))
-                  ).otherwise(line)
-    text = F.regexp_replace(text, r"/\*.*?\*/", "")
-    text = F.regexp_replace(text, r"/\*.*$", "")
-    code_text = staged.withColumn("__text", text)
-
     outside_quotes = F.regexp_replace(F.col("__text"), QUOTED, "")
     open_name = F.regexp_extract(F.col("__text"), r"^\s*value\s+\$?(\w+)", 1)
     marked = code_text.select(

@@ -19,21 +19,25 @@ _QUOTING = {
 }
 
 
+# Keeps a missing value apart from an empty text.
+_MISSING = {"nullValue": r"\N", "emptyValue": ""}
+
+
 def write_quoted_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a CSV dataset with a header line and every field quoted.
 
     Each task writes its own part file with its own header, so the extract
     is written in parallel; readers use :func:`read_quoted_csv` on the folder.
+    A missing value is written as ``\\N``; line breaks stay inside their quotes.
     """
     (df.write.mode(mode).options(**_QUOTING).option("quoteAll", "true")
-       .option("header", "true").option("nullValue", "").option("emptyValue", '""')
-       .csv(path))
+       .option("header", "true").options(**_MISSING).csv(path))
 
 
 def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files with headers and doubled quotes using an explicit schema."""
     return (spark.read.schema(schema).options(**_QUOTING).option("header", "true")
-            .option("multiLine", "false").csv(path))
+            .option("multiLine", "true").options(**_MISSING).csv(path))
 
 
 def read_event_csv(spark: SparkSession, path: str) -> DataFrame:

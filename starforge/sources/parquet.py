@@ -25,6 +25,21 @@ def new_version(root: str) -> str:
     return f"{root.rstrip('/')}/v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
+def current_version(spark: SparkSession, root: str) -> str:
+    """The folder of the latest complete version below ``root``.
+
+    Readers of a dataset that is rebuilt call this, so that they see the last
+    run's rows only. Versions before it can be removed once nobody reads them.
+    """
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/v*/_SUCCESS")
+    files = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    versions = sorted(f.getPath().getParent().toString() for f in files or [])
+    if not versions:
+        raise FileNotFoundError(f"no complete version below {root}")
+    return versions[-1]
+
+
 def _check_mode(mode: str) -> str:
     if mode not in SAFE_MODES:
         raise ValueError(f"write mode {mode!r} would remove files; use one of {SAFE_MODES} "
