@@ -169,10 +169,22 @@ def _products(percent: int):
     return run
 
 
+def _first_grams(sets: DataFrame, percent: int) -> DataFrame:
+    """So many first n-grams of each set that two linked sets, in the same order, share one of them."""
+    needed = f"({percent} * n + 99) div 100"
+    return sets.selectExpr("doc", f"explode(slice(grams, 1, greatest(0, size(grams) - {needed} + 1))) AS gram")
+
+
+def _with_partner(sets: DataFrame, percent: int) -> DataFrame:
+    """Sets that can have a link at all; most others only have exact copies."""
+    first = _first_grams(sets.withColumn("grams", F.array_sort("grams")), percent)
+    common = first.groupBy("gram").agg(F.count("*").alias("found")).where("found > 1").select("gram")
+    return sets.join(first.join(common, "gram").select("doc").distinct(), "doc", "left_semi")
+
+
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Edges between documents, enough to connect all that links connect."""
-    needed = f"({percent} * n + 99) div 100"
-    rarest = sets.selectExpr("doc", f"explode(slice(grams, 1, greatest(0, size(grams) - {needed} + 1))) AS gram")
+    rarest = _first_grams(sets, percent)
     first = rarest.groupBy("gram").agg(F.min("doc").alias("hub"), F.count("*").alias("found")).where("found > 1")
     families = components(rarest.join(first, "gram").select("doc", "hub").where("doc != hub").distinct())
     families = families.select(F.col("node").alias("doc"), F.col("component").alias("family"))
@@ -228,12 +240,11 @@ def ngram_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFra
     cells = (docs.mapInArrow(_dealt(width, blocks), "block long, base long, docs binary, keys binary")
              .groupBy("block").applyInPandas(_shared(blocks), "doc_id long, gram long"))
     enough = F.expr(f"100 * size(grams) >= {percent} * n")
-    # Dealt out before they are collected: lists of one n-gram would take more room than the cells.
-    sets = (cells.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("gram").alias("grams")).join(members, "doc_id").where(enough)
+    sets = (cells.groupBy("doc_id").agg(F.collect_list("gram").alias("grams")).join(members, "doc_id").where(enough)
             .groupBy("doc").agg(F.max_by(F.struct("n", "grams"), "n").alias("s")).select("doc", "s.*"))
-    cells = stored(sets, "sets").select("doc", "n", F.explode("grams").alias("gram"))
+    cells = _with_partner(stored(sets, "sets"), percent).select("doc", "n", F.explode("grams").alias("gram"))
     shared = cells.groupBy("gram").agg(F.count("*").alias("found")).where("found > 1")
-    sets = (cells.join(shared, "gram").repartition("doc", "n").groupBy("doc", "n")
+    sets = (cells.join(shared, "gram").groupBy("doc", "n")
             .agg(F.sort_array(F.collect_list(F.struct("found", "gram"))).alias("grams"))
             .select("doc", "n", F.col("grams.gram").alias("grams")).where(enough))
     joined = components(_links(stored(sets, "shared"), percent))
