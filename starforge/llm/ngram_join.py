@@ -75,9 +75,10 @@ def _dealt(width: int, blocks: int):
     """Rows of packed (document, n-gram) cells, one for each block of n-grams and slice of texts."""
     def run(batches):
         for batch in slices(batches):
+            # Of equal texts the one with the smallest id stands for all.
+            batch = batch.take(pa.array(np.argsort(batch["doc_id"].to_numpy(), kind="stable")))
             texts = pa.array(batch["text"]).dictionary_encode().indices.to_numpy(zero_copy_only=False)
-            _, first = np.unique(texts, return_index=True)
-            batch = batch.take(pa.array(np.sort(first)))
+            batch = batch.take(pa.array(np.sort(np.unique(texts, return_index=True)[1])))
             docs, grams = gram_sets(batch["text"], width)
             if not len(docs):
                 continue
@@ -98,7 +99,11 @@ def _dealt(width: int, blocks: int):
 
 
 def _shared(blocks: int):
-    """The cells of one block whose n-gram occurs in two documents or more."""
+    """The cells of one block whose n-gram occurs in two documents or more.
+
+    The highest bits of a returned n-gram tell how common it is, so that its
+    numeric order puts rare ones first.
+    """
     def run(group: pd.DataFrame) -> pd.DataFrame:
         ids, keys = [], []
         for base, docs, cells in zip(group["base"], group["docs"], group["keys"]):
@@ -116,8 +121,9 @@ def _shared(blocks: int):
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         found = np.diff([*starts, len(keys)])
         keep = np.repeat(found > 1, found)
-        grams = keys[keep] * np.uint64(blocks) + np.uint64(group["block"].iloc[0])
-        return pd.DataFrame({"doc_id": ids[keep], "gram": grams.view(np.int64)})
+        grams = mix(keys[keep] * np.uint64(blocks) + np.uint64(group["block"].iloc[0])) >> np.uint64(6)
+        common = np.log2(np.repeat(found, found)[keep]).astype(np.uint64) << np.uint64(58)
+        return pd.DataFrame({"doc_id": ids[keep], "gram": (common | grams).view(np.int64)})
     return run
 
 
@@ -175,13 +181,6 @@ def _first_grams(sets: DataFrame, percent: int) -> DataFrame:
     return sets.selectExpr("doc", f"explode(slice(grams, 1, greatest(0, size(grams) - {needed} + 1))) AS gram")
 
 
-def _with_partner(sets: DataFrame, percent: int) -> DataFrame:
-    """Sets that can have a link at all; most others only have exact copies."""
-    first = _first_grams(sets.withColumn("grams", F.array_sort("grams")), percent)
-    common = first.groupBy("gram").agg(F.count("*").alias("found")).where("found > 1").select("gram")
-    return sets.join(first.join(common, "gram").select("doc").distinct(), "doc", "left_semi")
-
-
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Edges between documents, enough to connect all that links connect."""
     rarest = _first_grams(sets, percent)
@@ -239,15 +238,10 @@ def ngram_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFra
     blocks = size // BLOCK_BYTES + 1
     cells = (docs.mapInArrow(_dealt(width, blocks), "block long, base long, docs binary, keys binary")
              .groupBy("block").applyInPandas(_shared(blocks), "doc_id long, gram long"))
-    enough = F.expr(f"100 * size(grams) >= {percent} * n")
-    sets = (cells.groupBy("doc_id").agg(F.collect_list("gram").alias("grams")).join(members, "doc_id").where(enough)
-            .groupBy("doc").agg(F.max_by(F.struct("n", "grams"), "n").alias("s")).select("doc", "s.*"))
-    cells = _with_partner(stored(sets, "sets"), percent).select("doc", "n", F.explode("grams").alias("gram"))
-    shared = cells.groupBy("gram").agg(F.count("*").alias("found")).where("found > 1")
-    sets = (cells.join(shared, "gram").groupBy("doc", "n")
-            .agg(F.sort_array(F.collect_list(F.struct("found", "gram"))).alias("grams"))
-            .select("doc", "n", F.col("grams.gram").alias("grams")).where(enough))
-    joined = components(_links(stored(sets, "shared"), percent))
+    # The smallest id of a class is dealt out in any case, so its row is enough.
+    sets = (cells.groupBy("doc_id").agg(F.sort_array(F.collect_list("gram")).alias("grams")).join(members, "doc_id")
+            .where(F.expr(f"doc = doc_id AND 100 * size(grams) >= {percent} * n")).select("doc", "n", "grams"))
+    joined = components(_links(stored(sets, "sets"), percent))
     return (members.join(joined.withColumnRenamed("node", "doc"), "doc", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")))
 
