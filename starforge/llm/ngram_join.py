@@ -204,7 +204,9 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     pairs = sided.withColumn("other", F.explode(F.expr(
         "sequence(0L, IF(near, far, far + close) - 1)"))).selectExpr(
         "family", "least(side, other) AS x", "greatest(side, other) AS y", "side", "doc", "n", "grams")
-    found = pairs.groupBy("family", "x", "y").applyInPandas(_products(percent), "a long, b long")
+    # Dealt out by all three, or the join above would leave a whole family in one task.
+    found = (pairs.repartition("family", "x", "y").groupBy("family", "x", "y")
+             .applyInPandas(_products(percent), "a long, b long"))
     return held.where("near").selectExpr("doc AS a", "family AS b").unionAll(found)
 
 
