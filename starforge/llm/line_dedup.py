@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -97,11 +98,17 @@ def common_blocks(first: list[int], later: list[int], words: list[int], min_word
     return found
 
 
+def _lists(column: pa.ListArray) -> Iterator[list[int]]:
+    """The column's lists of integers, one at a time (``to_pylist`` takes many times as long)."""
+    values, ends = column.values.to_numpy(), column.offsets.to_pylist()
+    return (values[a:b].tolist() for a, b in zip(ends, ends[1:]))
+
+
 def _aligned(min_words: int):
     """Lines of the later document that repeat a passage of the earlier one."""
     def run(batches):
         for batch in batches:
-            found = [common_blocks(*row, min_words) for row in zip(*(batch[c].to_pylist() for c in ("first_lines", "lines", "words")))]
+            found = [common_blocks(*row, min_words) for row in zip(*(_lists(batch[c]) for c in ("first_lines", "lines", "words")))]
             yield pa.record_batch([batch["doc_id"], batch["print"], pa.array(found, pa.list_(pa.int32()))], ["doc_id", "print", "found"])
     return run
 
