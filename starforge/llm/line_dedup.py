@@ -68,13 +68,15 @@ def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
         while a0 < a1 and b0 < b1 and a[a1 - 1] == b[b1 - 1]:
             a1, b1 = a1 - 1, b1 - 1
             matched.append((a1, b1))
-        if a0 == a1 or b0 == b1:
+        both = set(a[a0:a1]).intersection(b[b0:b1])
+        if not both:
             continue
         once = []
         for line, start, end in ((a, a0, a1), (b, b0, b1)):
             places: dict[int, int] = {}
             for k in range(start, end):
-                places[line[k]] = -1 if line[k] in places else k
+                if line[k] in both:
+                    places[line[k]] = -1 if line[k] in places else k
             once.append({x: k for x, k in places.items() if k >= 0})
         anchors = _longest_rise([(k, once[1][x]) for x, k in once[0].items() if x in once[1]])
         if anchors:
