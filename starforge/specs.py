@@ -81,10 +81,6 @@ SONGPLAY_COLUMNS = [
     "session_id", "location", "user_agent",
 ]
 
-USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
-
-TIME_COLUMNS = ["start_time", "hour", "day", "week", "month", "year", "weekday"]
-
 # Warehouse-declared lengths of the staged event text columns.
 STAGED_TEXT_LIMITS = {
     "artist": 500, "auth": 20, "firstName": 500, "gender": 1, "lastName": 500,
