@@ -1,169 +1,165 @@
 """Passages that repeat across documents, removed from all but the first.
 
-Documents are compared as sequences of line hashes, a line ending at a line
-break or at the end of a sentence. A stretch can only repeat if each of its
-lines occurs elsewhere; every such line points to the first document that has
-it. The two documents are aligned by patience diff, on the lines that are unique
-in both, and the aligned blocks leave the later one. As each document meets the
-first holders of its lines and not every other holder, the work grows with the
-text, however many documents share a passage.
+A passage may begin and end anywhere, so what repeats are windows of
+``min_words`` words. Few of them have to be compared: each window is filed under
+the lowest hash of the short word groups inside it, its anchor, and neighbours
+with one anchor form a span. Equal windows have equal anchors. Where a whole span
+is known from an earlier document, all its windows are; single windows are only
+compared for the first holders of different spans with the same anchor. The
+result is that of comparing every window with all earlier documents, and the
+work grows with the text, however many documents share a passage.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.llm.storage import stored
-from starforge.llm.words import slices
-
-LINE = re.compile(r"[^\n.!?]*[\n.!?]+\s*|[^\n.!?]+")
-
-
-def _hashed(batches):
-    """Line hashes and word counts of each text."""
-    for batch in slices(batches):
-        lines = [LINE.findall(t or "") for t in batch["text"].to_pylist()]
-        coded = pa.array([line.strip() for text in lines for line in text], pa.string()).dictionary_encode()
-        known = coded.dictionary.to_pylist()
-        at = coded.indices.to_numpy()
-        hashes = pd.util.hash_array(np.array(known, object), categorize=False).view(np.int64) if known else np.zeros(0, np.int64)
-        words = np.array([len(k.split()) for k in known], np.int32)
-        offsets = pa.array(np.concatenate([[0], np.cumsum([len(t) for t in lines])]), pa.int32())
-        yield pa.record_batch([batch["doc_id"], batch["print"], pa.ListArray.from_arrays(offsets, pa.array(hashes[at])),
-                               pa.ListArray.from_arrays(offsets, pa.array(words[at]))], ["doc_id", "print", "lines", "words"])
-
-
-def _longest_rise(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest run of pairs, ordered by the first, that also rises in the second."""
-    tops, ends, back = [], [], []
-    for k, (_, b) in enumerate(pairs):
-        at = bisect_left(tops, b)
-        tops[at:at + 1] = [b]
-        ends[at:at + 1] = [k]
-        back.append(ends[at - 1] if at else -1)
-    chosen, k = [], ends[-1] if ends else -1
-    while k >= 0:
-        chosen.append(pairs[k])
-        k = back[k]
-    return chosen[::-1]
-
-
-def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Positions of equal lines in an alignment of two sequences."""
-    matched, open_parts = [], [(0, len(a), 0, len(b))]
-    while open_parts:
-        a0, a1, b0, b1 = open_parts.pop()
-        while a0 < a1 and b0 < b1 and a[a0] == b[b0]:
-            matched.append((a0, b0))
-            a0, b0 = a0 + 1, b0 + 1
-        while a0 < a1 and b0 < b1 and a[a1 - 1] == b[b1 - 1]:
-            a1, b1 = a1 - 1, b1 - 1
-            matched.append((a1, b1))
-        both = set(a[a0:a1]).intersection(b[b0:b1])
-        if not both:
-            continue
-        once = []
-        for line, start, end in ((a, a0, a1), (b, b0, b1)):
-            places: dict[int, int] = {}
-            for k in range(start, end):
-                if line[k] in both:
-                    places[line[k]] = -1 if line[k] in places else k
-            once.append({x: k for x, k in places.items() if k >= 0})
-        anchors = _longest_rise([(k, once[1][x]) for x, k in once[0].items() if x in once[1]])
-        if anchors:
-            # Each part begins with an anchor, so it shrinks by one line at least.
-            ends = [*anchors[1:], (a1, b1)]
-            open_parts += [(x, p, y, q) for (x, y), (p, q) in zip(anchors, ends)] + [(a0, anchors[0][0], b0, anchors[0][1])]
-    return sorted(matched)
-
-
-def common_blocks(first: list[int], later: list[int], words: list[int], min_words: int) -> list[int]:
-    """Lines of ``later`` in aligned blocks of ``min_words`` words or more."""
-    found, block, before = [], [], None
-    for pair in [*patience(first, later), None]:
-        if before and pair != (before[0] + 1, before[1] + 1):
-            if sum(words[k] for k in block) >= min_words:
-                found += block
-            block = []
-        if pair:
-            block.append(pair[1])
-        before = pair
-    return found
-
-
-def _lists(column: pa.ListArray) -> Iterator[list[int]]:
-    """The column's lists of integers, one at a time (``to_pylist`` takes many times as long)."""
-    values, ends = column.values.to_numpy(), column.offsets.to_pylist()
-    return (values[a:b].tolist() for a, b in zip(ends, ends[1:]))
-
-
-def _aligned(min_words: int):
-    """Lines of the later document that repeat a passage of the earlier one."""
+from starforge.llm.words import full_windows, mix, slices, word_hashes
+
+# Words end at ASCII white space; case and punctuation count.
+EXACT = bytes(range(256))
+WORD = re.compile(rb"\S+")
+ANCHOR_WORDS = 8
+_BASE = 0x9E3779B97F4A7C15
+
+
+class Runs:
+    """Hashes of any runs of words, from sums over all words before."""
+
+    def __init__(self, words: np.ndarray):
+        powers = np.full(len(words) + 1, _BASE, np.uint64)
+        inverse = np.full(len(words) + 1, pow(_BASE, -1, 1 << 64), np.uint64)
+        powers[0] = inverse[0] = 1
+        self.inverse = np.cumprod(inverse)
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * np.cumprod(powers)[:-1])])
+
+    def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.sums[end] - self.sums[start]) * self.inverse[start])
+
+
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """The position of the first lowest value in each run of ``width`` values."""
+    best, size = np.arange(len(values)), 1
+    while size < width:
+        step = min(size, width - size)
+        a, b = best[:-step], best[step:]
+        best, size = np.where(values[a] <= values[b], a, b), size + step
+    return best
+
+
+def _spans(width: int):
+    """Each text's spans: first window, number of windows, hashes of the anchor and of all words."""
+    size = min(ANCHOR_WORDS, width)
+
     def run(batches):
-        for batch in batches:
-            found = [common_blocks(*row, min_words) for row in zip(*(_lists(batch[c]) for c in ("first_lines", "lines", "words")))]
-            yield pa.record_batch([batch["doc_id"], batch["print"], pa.array(found, pa.list_(pa.int32()))], ["doc_id", "print", "found"])
+        for batch in slices(batches):
+            words, starts = word_hashes(batch["text"], EXACT)
+            windows = np.flatnonzero(full_windows(starts, width))
+            if not len(windows):
+                continue
+            runs, at = Runs(words), np.arange(len(words) - size + 1)
+            anchors = runs.hashes(at, at + size)
+            lowest = _lowest(anchors, width - size + 1)[windows]
+            heads = np.flatnonzero(np.diff(lowest, prepend=-1))
+            first, count = windows[heads], np.diff(heads, append=len(windows))
+            doc = np.searchsorted(starts, first, "right") - 1
+            yield pa.record_batch([batch["doc_id"].take(pa.array(doc)), batch["print"].take(pa.array(doc)),
+                                   pa.array((first - starts[doc]).astype(np.int32)), pa.array(count.astype(np.int32)),
+                                   pa.array(anchors[lowest[heads]].view(np.int64)),
+                                   pa.array(runs.hashes(first, first + count + width - 1).view(np.int64))],
+                                  ["doc_id", "print", "start", "count", "anchor", "span"])
     return run
 
 
-def _removed(count: str):
-    """Texts without the lines numbered in ``_found``, and the words these had."""
+def _windows(width: int):
+    """The windows of the spans listed in ``open``, one row each."""
+    def run(batches):
+        for batch in slices(batches):
+            words, starts = word_hashes(batch["text"], EXACT)
+            spans, sizes = batch["open"].flatten(), pc.list_value_length(batch["open"]).to_numpy()
+            first, count = (spans.field(k).to_numpy() for k in (0, 1))
+            doc = np.repeat(np.repeat(np.arange(batch.num_rows), sizes), count)
+            start = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+            at = starts[doc] + start
+            yield pa.record_batch([batch["doc_id"].take(pa.array(doc)), batch["print"].take(pa.array(doc)), pa.array(start.astype(np.int32)),
+                                   pa.array(Runs(words).hashes(at, at + width).view(np.int64))], ["doc_id", "print", "start", "window"])
+    return run
+
+
+def _without(text: str, first: np.ndarray, count: np.ndarray, width: int) -> tuple[str, int]:
+    """The text without the words of some runs of windows, and how many words these are."""
+    data = text.encode()
+    at = np.array([m.start() for m in WORD.finditer(data)] + [len(data)])
+    change = np.zeros(len(at), np.int64)
+    np.add.at(change, first, 1)
+    np.add.at(change, first + count + width - 1, -1)
+    gone = np.cumsum(change)[:-1] > 0
+    if gone.all():
+        return "", len(gone)
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], gone, [True]])))
+    kept = [data[at[a]:at[b]] for a, b in zip(edges[::2], edges[1::2])]
+    return (data[:at[0]] + b"".join(kept)).decode(), int(gone.sum())
+
+
+def _removed(count: str, width: int):
+    """Texts without the windows listed in ``_found``, and the words these had."""
     def run(batches):
         for batch in batches:
             texts, removed = batch["text"].to_pylist(), [0] * batch.num_rows
             for row in np.flatnonzero(batch["_found"].is_valid().to_numpy(zero_copy_only=False)).tolist():
-                lines = LINE.findall(texts[row])
-                for k in batch["_found"][row].as_py():
-                    removed[row] += len(lines[k].split())
-                    lines[k] = ""
-                texts[row] = "".join(lines)
+                found = batch["_found"][row].values
+                texts[row], removed[row] = _without(texts[row], found.field(0).to_numpy(), found.field(1).to_numpy(), width)
             names = [n for n in batch.schema.names if n != "_found"]
             yield pa.record_batch([*(pa.array(texts, pa.string()) if n == "text" else batch[n] for n in names),
                                    pa.array(removed, pa.int64())], [*names, count])
     return run
 
 
+def _known(rows: DataFrame, key: str) -> DataFrame:
+    """The first document of each value of ``key`` that several documents have."""
+    held = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return held.where("first < last").drop("last")
+
+
 def drop_repeated_passages(docs: DataFrame, min_words: int = 30, count: str = "removed_words") -> DataFrame:
     """``docs`` with repeated passages left in the first document only.
 
-    A passage is a run of lines of ``min_words`` words or more that a document
-    with a smaller ``doc_id`` has too. All rows and columns stay; ``text``
-    shrinks, down to an empty text for a full copy, and the column named
-    ``count`` tells by how many words. Null texts and rows without an id are
-    left alone. Repeated rows are one document; different texts under one id
-    are parts of one and lose nothing to each other.
+    A passage is a run of ``min_words`` words or more that a document with a
+    smaller ``doc_id`` has too, wherever it begins or ends and however often it
+    occurs. All rows and columns stay; ``text`` shrinks, down to an empty text
+    for a full copy, and the column named ``count`` tells by how many words.
+    Null texts and rows without an id are left alone. Repeated rows are one
+    document; different texts under one id are parts of one and lose nothing to
+    each other.
     """
-    kind = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, print bigint"
+    kind = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, print bigint, start int"
     doc = ["doc_id", "print"]
-    lines = stored(docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("print"), "text")
-                   .mapInArrow(_hashed, f"{kind}, lines array<bigint>, words array<int>"), "lines")
-    each = lines.select(*doc, F.posexplode(F.arrays_zip("lines", "words"))).select(*doc, "pos", "col.*")
-    repeated = each.groupBy("lines").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    # Stored, so that the join below can split the rows of a very common line.
-    repeated = stored(repeated.where("first < last").drop("last"), "repeated")
-    # Runs of consecutive lines that all occur elsewhere, long enough to be a passage.
-    shared = (each.join(repeated, "lines").dropDuplicates([*doc, "pos"])
-              .withColumn("run", F.expr("pos - row_number() OVER (PARTITION BY doc_id, print ORDER BY pos)"))
-              .withColumn("size", F.expr("sum(words) OVER (PARTITION BY doc_id, print, run)")))
-    pairs = stored(shared.where((F.col("size") >= min_words) & (F.col("first") < F.col("doc_id"))).select(*doc, "first").distinct(), "pairs")
-    own = lines.dropDuplicates(doc)
-    firsts = lines.select(F.col("doc_id").alias("first"), F.col("lines").alias("first_lines"))
-    aligned = (pairs.join(own, doc).join(firsts, "first").select(*doc, "lines", "words", "first_lines")
-               .mapInArrow(_aligned(min_words), f"{kind}, found array<int>"))
-    found = aligned.groupBy(*doc).agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("_found"))
-    found = found.where("size(_found) > 0").withColumnsRenamed({"doc_id": "_id", "print": "_print"})
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("print"), "text")
+    spans = stored(texts.mapInArrow(_spans(min_words), f"{kind}, count int, anchor bigint, span bigint"), "spans")
+    # Tables of keys are stored, so that a join can split the rows of a very common one.
+    anchors = stored(spans.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+                                                 (F.min("span") != F.max("span")).alias("several"))
+                     .where("first < last").select("anchor", "several"), "anchors")
+    shared = stored(spans.join(anchors, "anchor").drop("anchor"), "shared")
+    told = shared.join(stored(_known(shared, "span"), "known"), "span", "left")
+    told = stored(told.withColumn("known", F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False)))
+                  .where("known OR several").select(*doc, "start", "count", "known"), "told")
+    still_open = (told.where("NOT known").groupBy(*doc).agg(F.collect_set(F.struct("start", "count")).alias("open")))
+    windows = stored(texts.join(still_open, doc).mapInArrow(_windows(min_words), f"{kind}, window bigint"), "windows")
+    single = windows.join(stored(_known(windows, "window"), "repeated"), "window").where("first < doc_id")
+    found = (told.where("known").select(*doc, "start", "count").unionByName(single.select(*doc, "start", F.lit(1).alias("count")))
+             .groupBy(*doc).agg(F.collect_set(F.struct("start", "count")).alias("_found")).withColumnsRenamed({"doc_id": "_id", "print": "_print"}))
     whole = docs.join(found, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_print")), "left")
     schema = T.StructType([*docs.schema.fields, T.StructField(count, T.LongType())])
-    return whole.select(*docs.columns, "_found").mapInArrow(_removed(count), schema)
+    return whole.select(*docs.columns, "_found").mapInArrow(_removed(count, min_words), schema)
 
 
 def documents_without_repeats(spark, data_dir: str) -> DataFrame:

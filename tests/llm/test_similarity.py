@@ -3,7 +3,7 @@
 import random
 
 from starforge.llm.components import components
-from starforge.llm.line_dedup import common_blocks, drop_repeated_passages, patience
+from starforge.llm.line_dedup import drop_repeated_passages
 from starforge.llm.ngram_join import ngram_classes
 
 WORDS = [f"w{k}" for k in range(400)]
@@ -73,10 +73,40 @@ def test_components_of_a_path_and_a_star(spark):
     assert got == dict.fromkeys(range(21), 0) | dict.fromkeys(range(100, 130), 100)
 
 
-def test_patience_aligns_equal_lines_in_order():
-    assert patience([1, 2, 3, 4], [9, 2, 3, 8, 4]) == [(1, 1), (2, 2), (3, 4)]
-    assert patience([], [1]) == []
-    assert common_blocks([1, 2, 3, 4], [9, 2, 3, 8, 4], [5] * 5, 10) == [1, 2]
+def without_repeats(spark, texts, min_words=30):
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    return {r[0]: r[1] for r in drop_repeated_passages(rows, min_words).collect()}
+
+
+def brute_rest(texts, width):
+    seen, rest = set(), {}
+    for key, text in sorted(texts.items()):
+        words = text.split()
+        windows = [tuple(words[i:i + width]) for i in range(len(words) - width + 1)]
+        gone = {i + k for i, window in enumerate(windows) if window in seen for k in range(width)}
+        rest[key] = [w for i, w in enumerate(words) if i not in gone]
+        seen.update(windows)
+    return rest
+
+
+def test_short_blocks_between_repeated_lines_stay(spark):
+    lines = [" ".join(f"{name}{k}" for k in range(5)) + ".\n" for name in "abcdefghi"]
+    texts = {1: "".join(lines[k - 1] for k in (1, 2, 3, 4)), 2: "".join(lines[k - 1] for k in (9, 2, 3, 8, 4))}
+    assert without_repeats(spark, texts, 10) == {1: texts[1], 2: lines[8] + lines[7] + lines[3]}
+
+
+def test_passages_cut_inside_sentences_match_brute_force(spark):
+    rng = random.Random(8)
+    source = [rng.choice(WORDS) + rng.choice(["", "", "", "", "", "", "."]) for _ in range(600)]
+    texts = {}
+    for key in range(60):
+        words = []
+        for _ in range(rng.randrange(6)):
+            at = rng.randrange(550)
+            words += source[at:at + rng.randrange(60)] + [rng.choice(WORDS) for _ in range(rng.randrange(20))]
+        texts[key] = " ".join(words)
+    got = without_repeats(spark, texts)
+    assert {key: text.split() for key, text in got.items()} == brute_rest(texts, 30)
 
 
 def test_passages_stay_in_their_first_document(spark):
