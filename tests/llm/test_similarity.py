@@ -109,6 +109,13 @@ def test_passages_cut_inside_sentences_match_brute_force(spark):
     assert {key: text.split() for key, text in got.items()} == brute_rest(texts, 30)
 
 
+def test_every_occurrence_in_a_later_document_goes(spark):
+    passage = [" ".join(f"{name}{k}" for k in range(11)) + ". " for name in "abcde"]
+    own = [f"Own sentence number {k}. " for k in range(14)]
+    texts = {1: own[0] + "".join(passage), 2: "".join(o + "".join(passage) for o in own[1:13]) + own[13]}
+    assert without_repeats(spark, texts) == {1: texts[1], 2: "".join(own[1:])}
+
+
 def test_passages_stay_in_their_first_document(spark):
     rng = random.Random(3)
 
