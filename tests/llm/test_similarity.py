@@ -116,6 +116,12 @@ def test_every_occurrence_in_a_later_document_goes(spark):
     assert without_repeats(spark, texts) == {1: texts[1], 2: "".join(own[1:])}
 
 
+def test_sentences_first_held_singly_do_not_hide_a_passage(spark):
+    a, b, c = (" ".join(f"{name}{k}" for k in range(20)) + ". " for name in "abc")
+    texts = {1: a + "One.", 2: b + "Two.", 3: c + "Three.", 4: a + b + c + "Four.", 5: a + b + c + "Five."}
+    assert without_repeats(spark, texts) == texts | {5: "Five."}
+
+
 def test_passages_stay_in_their_first_document(spark):
     rng = random.Random(3)
 
