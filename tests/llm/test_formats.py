@@ -111,6 +111,19 @@ def test_template_of_the_host_is_left_out(spark):
     assert got[2] == "x\n\ny z & more text\n\nSecond part" and got[3] == got[4] == "" and got[5] == "Only é text"
 
 
+def test_a_notice_inside_the_articles_of_a_host_is_left_out(spark):
+    notice = "<div><p>Read <b>all stories</b> with our weekly letter</p></div>"
+
+    def page(*said):
+        return "<article>" + "".join(f"<p>{x}</p>" for x in said[:-1]) + notice + f"<p>By <i>{said[-1]}</i></p></article>"
+
+    told = [("One came first", "and stayed", "A"), ("Two followed", "B"), ("Three was late", "as ever", "and left", "C"),
+            ("One came first", "and stayed", "for long", "A")]  # the last is a near copy of the first
+    rows = [(k, "http://a.org/", page(*said)) for k, said in enumerate(told)]
+    got = {r[0]: r[2] for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: "\n\n".join([*said[:-1], f"By {said[-1]}"]) for k, said in enumerate(told)}
+
+
 def test_deep_and_broken_pages():
     assert main_text("<div>" * 20000 + "text") == "text"
     assert main_text("<p>a</b></div><!-- open") == "a"
