@@ -124,6 +124,12 @@ def test_a_notice_inside_the_articles_of_a_host_is_left_out(spark):
     assert got == {k: "\n\n".join([*said[:-1], f"By {said[-1]}"]) for k, said in enumerate(told)}
 
 
+def test_short_parts_beside_a_long_text_stay():
+    body = "A long text. " * 50
+    page = f"<div><h1><a href='/'>Title</a></h1><p>lead</p><div><p>{body}</p></div><section><p>end</p></section></div><div><a href='/'>Next</a></div>"
+    assert main_text(page) == f"Title\n\nlead\n\n{body.strip()}\n\nend"
+
+
 def test_deep_and_broken_pages():
     assert main_text("<div>" * 20000 + "text") == "text"
     assert main_text("<p>a</b></div><!-- open") == "a"
