@@ -133,3 +133,5 @@ def test_short_parts_beside_a_long_text_stay():
 def test_deep_and_broken_pages():
     assert main_text("<div>" * 20000 + "text") == "text"
     assert main_text("<p>a</b></div><!-- open") == "a"
+    nest = "<div>" * 300 + "deep" + "</div>" * 300
+    assert main_text(f"<div><article><p>before</p>{nest}<p>after</p></article></div><div>around</div>") == "before\n\ndeep\n\nafter"
