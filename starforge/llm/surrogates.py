@@ -5,6 +5,10 @@ phone number becomes a phone number with the same punctuation, a woman's name
 a woman's name in the same script. One entity so has one surrogate in every
 document, two entities never share one, and none keeps its own value, without a
 table of entities that would grow with the corpus.
+
+A person is known by a title or a common given name before the surname. Other
+documents may name the same person by surname alone, so the names found are
+looked up in all documents, except for words that also occur in lower case.
 """
 
 from __future__ import annotations
@@ -12,15 +16,19 @@ from __future__ import annotations
 import hashlib
 import re
 import secrets
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 from math import isqrt
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge.llm.words import slices
+from starforge.llm.storage import stored
+from starforge.llm.words import slices, split_words
 
 KINDS = ("email", "card", "ip", "phone", "ssn", "name")
 
@@ -31,17 +39,25 @@ NUMBER = re.compile(
     r"|(?P<card>\d{4}([ -]?)\d{4}\3\d{4}\3\d{4}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5})"
     r"|(?P<ssn>\d{3}-\d{2}-\d{4})"
     r"|(?P<phone>\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,5}|\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4}))(?!\w)")
-# Titles before a name, by the gender they tell.
-MALE = "Mr|Herrn?|Monsieur|Señor|Sr|Don|Signor|Господин|Κύριος"
-FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Mademoiselle|Mlle|Señora|Señorita|Sra|Srta|Doña|Signora|Госпожа|Κυρία"
-NEUTRAL = "Dr|Prof|Professor|Docteur|Doctor|Доктор"
-NAME = re.compile(rf"\b(?P<title>(?P<male>{MALE})|(?P<female>{FEMALE})|(?:{NEUTRAL}))(?P<gap>\.? )"
-                  r"(?P<name>[^\W\d_a-zа-яα-ω][^\W\d_]+(?:[ -][^\W\d_a-zа-яα-ω][^\W\d_]+){0,2})")
+TITLE = ("Mr|Herrn?|Monsieur|Señor|Sr|Don|Signor|Господин|Κύριος|Mrs|Ms|Miss|Frau|Madame|Mme|Mademoiselle|Mlle|Señora|Señorita|Sra|Srta|"
+         "Doña|Signora|Госпожа|Κυρία|Dr|Prof|Professor|Docteur|Doctor|Доктор")
 # Given names whose surrogate is a given name of the same gender and script.
 GIVEN = tuple(tuple(names.split()) for names in (
     "James John Robert Michael David Thomas Daniel Paul Peter Martin Hans Karl Pierre Jean Louis Carlos Juan Miguel Pedro Marco",
     "Mary Anna Linda Susan Sarah Emma Laura Julia Maria Clara Greta Helga Claire Marie Sophie Carmen Lucia Elena Rosa Paula",
-    "Иван Пётр Сергей Алексей Дмитрий Николай Павел Андрей", "Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана"))
+    "Иван Пётр Сергей Алексей Дмитрий Николай Павел Андрей", "Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана",
+    "William Richard Joseph Charles Christopher Matthew Anthony Steven Andrew Kenneth Joshua Kevin Brian George Edward Ronald Timothy Jason "
+    "Jeffrey Ryan Jacob Nicholas Eric Jonathan Stephen Benjamin Samuel Alexander Patrick Wolfgang Klaus Jürgen Dieter Stefan "
+    "Andreas Markus Heinz Uwe Philippe Michel François Jacques Nicolas Antoine José Antonio Francisco Manuel Javier Luis Fernando Diego",
+    "Patricia Jennifer Elizabeth Barbara Jessica Karen Lisa Nancy Betty Margaret Sandra Ashley Kimberly Emily Donna Michelle Carol Amanda "
+    "Melissa Deborah Stephanie Rebecca Sharon Cynthia Kathleen Amy Angela Ursula Monika Petra Sabine Renate Katharina Christine Isabelle "
+    "Nathalie Catherine Françoise Monique Camille Isabel Ana Pilar Teresa Lucía Marta Cristina Dolores Alice Olivia Sophia Hannah Charlotte"))
+WORD = r"[^\W\d_a-zа-яα-ω][^\W\d_]+"
+NAME = re.compile(rf"\b(?:(?:{TITLE})\.? (?P<titled>{WORD}(?:[ -]{WORD}){{0,2}})"
+                  rf"|(?P<full>(?:{'|'.join(n for names in GIVEN for n in names)}) {WORD}(?:-{WORD})?)\b)")
+# For a lookup of words: case stays, every other ASCII character than letters and digits ends a word.
+CASED = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
+QUOTES = "«»„“”‘’‚‹›…–—¿¡"
 # Letters that stand in for each other: vowels and consonants of each script.
 LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóú", "àèìòù", "âêîôû", "äöü", "аеиоуыэюя", "бвгджзклмнпрстфхцчш", "αεηιουω", "βγδζθκλμνξπρστφχψ")
 CLASSES = {c: letters for group in LETTERS for letters in (group, group.upper()) for c in letters}
@@ -132,10 +148,10 @@ class Surrogates:
     def ssn(self, text: str) -> str:
         return self.digits(text, "ssn")
 
-    def name(self, text: str, gender: int | None = None) -> str:
+    def name(self, text: str) -> str:
         """One word of a name; a given name keeps its gender, an ending that tells it stays."""
         for k, names in enumerate(GIVEN):
-            if text in names and gender in (None, k % 2):
+            if text in names:
                 return names[self.permuted(names.index(text), len(names), f"given:{k}")]
         return self.spelled(text, "name", keep=1)
 
@@ -146,8 +162,16 @@ def _luhn(text: str) -> int:
     return -sum(d if k % 2 == 0 else 2 * d - 9 * (d > 4) for k, d in enumerate(digits)) % 10
 
 
-def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, dict[str, int]]:
-    """The text with surrogates, and how many entities of each kind it had."""
+def _people(text: str) -> list[list[str]]:
+    """The words of each name with a title or a common given name."""
+    return [re.split("[ -]", m["titled"] or m["full"]) for m in NAME.finditer(text)]
+
+
+def replace_entities(text: str, surrogates: Surrogates, known: Iterable[str] = ()) -> tuple[str, dict[str, int]]:
+    """The text with surrogates, and how many entities of each kind it had.
+
+    ``known`` has words that are names in other documents.
+    """
     found = dict.fromkeys(KINDS, 0)
 
     def swap(kind: str) -> Callable[[re.Match], str]:
@@ -161,22 +185,65 @@ def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, dict[str,
         text = NUMBER.sub(swap(""), text)
     if "@" in text:
         text = EMAIL.sub(swap("email"), text)
-    people: dict[str, str] = {}
-    for m in NAME.finditer(text):
-        gender = 0 if m["male"] else 1 if m["female"] else None
-        found["name"] += 1
-        for word in re.split("[ -]", m["name"]):
-            people.setdefault(word, surrogates.name(word, gender))
+    named = _people(text)
+    people = {word: surrogates.name(word) for name in named for word in name}
+    found["name"] = len(named)
+    if others := [word for word in known if word not in people]:
+        word = rf"\b(?:{'|'.join(map(re.escape, others))})\b"
+        found["name"] += len(re.findall(rf"{word}(?:[ -]{word})*", text))
+        people |= {word: surrogates.name(word) for word in others}
     if people:  # also where a later sentence leaves the title out
         text = re.sub(r"\b(?:" + "|".join(map(re.escape, people)) + r")\b", lambda m: people[m[0]], text)
     return text, found
 
 
+def _names(batches):
+    """Words of the names found in each run of texts."""
+    for batch in slices(batches):
+        yield pa.record_batch([pa.array({w for t in batch["text"].to_pylist() for name in _people(t) for w in name}, pa.string())], ["name"])
+
+
+def _cased(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of some texts, the number of each word in order, and where each text starts."""
+    words, starts = split_words(texts, CASED)
+    coded = words.dictionary_encode()
+    return pc.utf8_trim(coded.dictionary, QUOTES).cast(pa.string()), coded.indices.to_numpy(), starts
+
+
+def _lower(batches):
+    """Words that occur in lower case in each run of texts."""
+    for batch in slices(batches):
+        words = _cased(batch["text"])[0]
+        yield pa.record_batch([words.filter(pc.utf8_is_lower(words)).unique()], ["word"])
+
+
+def _capitalised(batches):
+    """Each text's words that begin with a capital."""
+    for batch in slices(batches):
+        words, at, starts = _cased(batch["text"])
+        capital = pc.utf8_is_upper(pc.utf8_slice_codeunits(words, 0, 1)).to_numpy(zero_copy_only=False)
+        doc = np.repeat(np.arange(batch.num_rows), np.diff(starts))[capital[at]]
+        pairs = np.unique(doc * len(words) + at[capital[at]])
+        doc, word = np.divmod(pairs, max(1, len(words)))
+        yield pa.record_batch([batch["print"].take(pa.array(doc)), words.take(pa.array(word))], ["print", "name"])
+
+
+def known_names(docs: DataFrame) -> DataFrame:
+    """For each text, by its hash ``_print``, the words in it that are names in any document."""
+    texts = docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("print"), "text")
+    names = stored(texts.select("text").mapInArrow(_names, "name string").distinct(), "names")
+    lower = texts.select("text").mapInArrow(_lower, "word string")
+    names = stored(names.join(lower, F.lower("name") == F.col("word"), "left_anti"), "surnames")
+    found = texts.mapInArrow(_capitalised, "print bigint, name string").join(names, "name")
+    return stored(found.groupBy(F.col("print").alias("_print")).agg(F.collect_set("name").alias("_known")), "known-names")
+
+
 def with_surrogates(docs: DataFrame, key: str, counts: str = "entities") -> DataFrame:
     """``docs`` with surrogates in ``text`` and the number of entities by kind.
 
     Finds e-mail and IPv4 addresses, card, phone and social security numbers,
-    and names after a title. The same ``key`` gives the same surrogates in
+    and names after a title or with a common given name, these also where other
+    documents have the surname alone. The same ``key`` gives the same surrogates in
     every run; without it they can't be undone. All rows and columns stay, the
     struct column ``counts`` is added; a null text stays null and has none.
     """
@@ -185,13 +252,15 @@ def with_surrogates(docs: DataFrame, key: str, counts: str = "entities") -> Data
     def run(batches):
         surrogates = Surrogates(key)
         for batch in slices(batches):
-            done = [(None, dict.fromkeys(KINDS, 0)) if t is None else replace_entities(t, surrogates) for t in batch["text"].to_pylist()]
+            done = [(None, dict.fromkeys(KINDS, 0)) if t is None else replace_entities(t, surrogates, sorted(k or ()))
+                    for t, k in zip(batch["text"].to_pylist(), batch["_known"].to_pylist())]
             columns = [pa.array([t for t, _ in done], pa.string()) if c == "text" else batch[c] for c in names]
             yield pa.record_batch([*columns, pa.array([n for _, n in done], pa.struct([(k, pa.int64()) for k in KINDS]))],
                                   [*names, counts])
 
     schema = T.StructType([*docs.schema.fields, T.StructField(counts, T.StructType([T.StructField(k, T.LongType()) for k in KINDS]))])
-    return docs.mapInArrow(run, schema)
+    known = docs.join(known_names(docs), F.xxhash64("text") == F.col("_print"), "left")
+    return known.select(*names, "_known").mapInArrow(run, schema)
 
 
 def documents_with_surrogates(spark, data_dir: str, key: str | None = None) -> DataFrame:

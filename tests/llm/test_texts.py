@@ -117,3 +117,14 @@ def test_surrogates_are_distinct_and_consistent(spark):
     digits = [int(c) for c in rows[0]["text"] if c != " "][::-1]
     assert sum(d if k % 2 == 0 else sum(divmod(2 * d, 10)) for k, d in enumerate(digits)) % 10 == 0
     assert rows[0]["text"] != "4111 1111 1111 1111" and rows[1]["text"] is None and rows[1]["found"]["card"] == 0
+
+
+def test_names_without_a_title_have_the_same_surrogate(spark):
+    # Made-up people.
+    texts = ["Mrs. Anna Petrova left.", "Anna Petrova called.", "Then «Petrova» wrote.", "Mr. Brown came.", "Brown bears are brown.", "Laura Novak sang.", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["text"], r["n"] and r["n"]["name"]) for r in with_surrogates(docs, "key", "n").collect()}
+    one = Surrogates("key")
+    given, surname = one.name("Anna"), one.name("Petrova")
+    assert got == {0: (f"Mrs. {given} {surname} left.", 1), 1: (f"{given} {surname} called.", 1), 2: (f"Then «{surname}» wrote.", 1),
+                   3: (f"Mr. {one.name('Brown')} came.", 1), 4: (texts[4], 0), 5: (f"{one.name('Laura')} {one.name('Novak')} sang.", 1), 6: (None, 0)}
