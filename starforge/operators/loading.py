@@ -17,19 +17,30 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.operators.dedup import first_per_key, latest_per_key, one_per_key
+from starforge.sources import datasets
+from starforge.sources.parquet import new_version
 
 # ------------------------------------------------------------ namespaces/DDL
 
 
-def reset_database(spark: SparkSession, name: str) -> None:
-    """Drop, create and select a database.
+def reset_database(spark: SparkSession, db: str, tables: dict[str, T.StructType], base_dir: str) -> list[str]:
+    """Drop a database with everything in it, and create it again with empty tables.
 
-    Tables created by this package are external (they name a location), so
-    dropping them leaves their files in place.
+    It need not exist. The new tables lie in a fresh folder below ``base_dir``,
+    so no earlier file can turn up in them. The files of the dropped tables are
+    removed as far as this process made them; other folders are returned, for
+    their owner to remove.
     """
-    spark.sql(f"DROP DATABASE IF EXISTS `{name}` CASCADE")
-    spark.sql(f"CREATE DATABASE `{name}`")
-    spark.catalog.setCurrentDatabase(name)
+    old = datasets.written_for(db)
+    if spark.catalog.databaseExists(db):
+        names = [r["tableName"] for r in spark.sql(f"SHOW TABLES IN `{db}`").where("NOT isTemporary").collect()]
+        old += [datasets.table_folder(spark, f"{db}.{name}") for name in names]
+    spark.sql(f"DROP DATABASE IF EXISTS `{db}` CASCADE")
+    root = new_version(base_dir)
+    spark.sql(f"CREATE DATABASE `{db}` LOCATION '{root}/_database'")
+    for name, schema in tables.items():
+        create_table(spark, f"`{db}`.{name}", schema, f"{root}/{name}")
+    return [folder for folder in old if not datasets.remove_written(spark, folder)]
 
 
 def create_table(
@@ -40,6 +51,8 @@ def create_table(
     partition_cols: list[str] | None = None,
 ) -> None:
     """``CREATE TABLE IF NOT EXISTS`` an external Parquet table at ``location``."""
+    if not datasets.exists(spark, location):
+        datasets.note_written(name, location)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     part = ""
     if partition_cols:
@@ -100,6 +113,7 @@ def publish(spark: SparkSession, name: str, df: DataFrame, base_dir: str) -> str
     safe = name.replace("`", "").replace(".", "_")
     location = f"{base_dir.rstrip('/')}/{safe}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(location)
+    datasets.note_written(name, location)
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {name}")

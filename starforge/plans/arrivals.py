@@ -8,7 +8,9 @@ joins against them broadcast the list after checking its size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +19,7 @@ from starforge.operators import quality
 from starforge.operators.broadcast import broadcast_if_small
 from starforge.operators.dedup import first_per_key
 from starforge.session import work_path
+from starforge.sources.csv import read_csv_by_header
 from starforge.sources.codelists import parse_label_formats, parse_port_list
 from starforge.sources.parquet import read_back, write_partitioned
 from starforge.sources.tables import read_table
@@ -65,6 +68,36 @@ def valid_readings(temps: DataFrame) -> DataFrame:
     return temps.where(t.isNotNull() & (t != F.lit("NaN")))
 
 
+TEMPERATURE_COLUMNS = ["dt", "AverageTemperature", "AverageTemperatureUncertainty", "City", "Country", "Latitude", "Longitude"]
+
+
+def _number(text: Column) -> Column:
+    """Text as a number; NULL for text that is none, ``NaN`` included."""
+    return F.when(text.rlike(r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?$"), text.try_cast("double"))
+
+
+def _degrees(text: Column, positive: str, negative: str) -> Column:
+    """Degrees such as ``34.79N`` as a number, below zero for ``negative``; NULL for other text."""
+    value = F.regexp_extract(text, rf"^([0-9]+(?:\.[0-9]+)?)[{positive}{negative}]$", 1).try_cast("double")
+    return F.when(F.endswith(text, F.lit(negative)), -value).otherwise(value)
+
+
+def stage_temperatures(temps: DataFrame) -> DataFrame:
+    """Every reading with a date and numbers in place of texts."""
+    return temps.select(
+        F.col("dt").try_cast("date").alias("reading_date"),
+        _number(F.col("AverageTemperature")).alias("temperature"),
+        _number(F.col("AverageTemperatureUncertainty")).alias("uncertainty"),
+        F.col("City").alias("city"), F.col("Country").alias("country"),
+        _degrees(F.col("Latitude"), "N", "S").alias("latitude"), _degrees(F.col("Longitude"), "E", "W").alias("longitude"),
+    )
+
+
+def stage_temperature_files(spark: SparkSession, root: str) -> DataFrame:
+    """Staged readings of all temperature CSV files below ``root``, whatever the order of their columns."""
+    return stage_temperatures(read_csv_by_header(spark, root, TEMPERATURE_COLUMNS))
+
+
 def match_cities(cities: DataFrame, ports: DataFrame) -> DataFrame:
     """``(city, i94port)``: the lowest-ordinal port whose label contains the city.
 
@@ -313,6 +346,42 @@ def arrivals_temperature_build(spark: SparkSession, data_dir: str, out_dir: str
     )
 
 
+def reconcile_arrivals(arrivals: DataFrame, ports: DataFrame, loaded: DataFrame, tagged: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per month: source rows, those rejected for their port, and what was loaded of the rest.
+
+    ``loaded``, ``tagged`` and ``facts`` are the tables as written. Each table is
+    counted by month before the counts meet, so a month that lost all its rows
+    still shows.
+    """
+    codes = broadcast_if_small(ports.select(F.col("code").alias("i94port")).distinct())
+    cities = broadcast_if_small(tagged.select("i94port").distinct())
+    year, month = F.col("i94yr").alias("year"), F.col("i94mon").alias("month")
+    names = ("source_rows", "rejected_rows", "loaded_rows", "unmatched_rows", "fact_rows")
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        counts = rows.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n"))
+        return counts.select("year", "month", *((F.col("n") if n == name else F.lit(0).cast("long")).alias(n) for n in names))
+
+    parts = [
+        counted(arrivals.select(year, month), "source_rows"),
+        counted(arrivals.join(codes, "i94port", "left_anti").select(year, month), "rejected_rows"),
+        counted(loaded.select(year, month), "loaded_rows"),
+        counted(loaded.join(cities, "i94port", "left_anti").select(year, month), "unmatched_rows"),
+        counted(facts.select("year", "month"), "fact_rows"),
+    ]
+    total = reduce(DataFrame.unionByName, parts).groupBy("year", "month").agg(*(F.sum(n).alias(n) for n in names))
+    return total.withColumn("balanced", F.col("source_rows") == F.col("rejected_rows") + F.col("loaded_rows"))
+
+
+def arrivals_load_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load arrivals and temperatures once, then account for every source row by month."""
+    root = out_dir or work_path(spark, "arrivals_reconciliation")
+    facts = arrivals_temperature_build(spark, data_dir, root)
+    return reconcile_arrivals(
+        read_table(spark, data_dir, "arrivals"), _ports(spark, data_dir), read_back(spark, f"{root}/arrivals", ARRIVALS_SCHEMA),
+        read_back(spark, f"{root}/city_temperatures", CITY_TEMPERATURES_SCHEMA), facts)
+
+
 # ------------------------------------------------------------ reference SQL
 
 def _sql_text(s: str) -> str:
@@ -436,3 +505,11 @@ monthly AS (SELECT cp.i94port, CAST(substr(v.dt, 6, 2) AS INTEGER) AS month,
             FROM valid v JOIN city_port cp ON cp.city = v.City WHERE cp.i94port IS NOT NULL GROUP BY 1, 2)
 SELECT c.i94port, c.month, c.arrivals, m.mean_temperature
 FROM counts c LEFT JOIN monthly m ON m.i94port = c.i94port AND m.month = c.month"""
+
+ARRIVALS_LOAD_RECONCILIATION_SQL = f"""WITH {_PORTS_CTE}, {_TAGGED_CTE},
+a AS (SELECT i94yr AS year, i94mon AS month, coalesce(i94port IN (SELECT code FROM ports), false) AS loaded,
+             (SELECT count(*) FROM tagged t WHERE t.i94port = arrivals.i94port) AS cities FROM arrivals)
+SELECT year, month, count(*) AS source_rows, count(*) FILTER (WHERE NOT loaded) AS rejected_rows,
+       count(*) FILTER (WHERE loaded) AS loaded_rows, count(*) FILTER (WHERE loaded AND cities = 0) AS unmatched_rows,
+       CAST(coalesce(sum(cities) FILTER (WHERE loaded), 0) AS BIGINT) AS fact_rows, true AS balanced
+FROM a GROUP BY year, month"""

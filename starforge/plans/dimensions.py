@@ -24,6 +24,7 @@ from starforge.operators.matching import (
 )
 from starforge.plans.plays import EVENT_ORDER, listener_plays, plays, typed_plays
 from starforge.session import work_path
+from starforge.sources.datasets import quoted, replace_dataset
 from starforge.sources.parquet import new_version, read_back, write_version
 from starforge.sources.tables import read_table
 
@@ -216,15 +217,19 @@ def time_dim_millis(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_millis_rows(read_table(spark, data_dir, "listen_events"))
 
 
-def time_dim_seconds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def time_dim_seconds(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     name: str | None = None) -> DataFrame:
     """Calendar dimension of play seconds, written partitioned by year and month.
 
-    Each run writes a new version below ``out_dir`` (a fresh folder under the
-    shared checkpoint folder when not given), which replaces the earlier
-    output for readers of this result; returns the version read back.
+    With ``name``, the result is the dataset of that name, and a rerun replaces
+    it. Without, each run writes a new version below ``out_dir`` (a fresh folder
+    under the shared checkpoint folder when not given). Returns the rows read back.
     """
-    rows = time_seconds_rows(read_table(spark, data_dir, "listen_events"))
-    path = write_version(rows, out_dir or work_path(spark, "time"), ["year", "month"])
+    rows, root = time_seconds_rows(read_table(spark, data_dir, "listen_events")), out_dir or work_path(spark, "time")
+    if name:
+        replace_dataset(spark, name, rows, root, ["year", "month"])
+        return spark.table(quoted(name)).select(*TIME_SCHEMA.fieldNames())
+    path = write_version(rows, root, ["year", "month"])
     return read_back(spark, path, TIME_SCHEMA)
 
 
@@ -428,15 +433,18 @@ SONGS_PARTITIONED_SCHEMA = T.StructType([
 ])
 
 
-def songs_partitioned_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def songs_partitioned_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                name: str | None = None) -> DataFrame:
     """Songs written partitioned by year and artist, read back with their schema.
 
-    Each run writes a new version below ``out_dir``, replacing the earlier
-    output for readers of this result. Reading with an explicit schema keeps
-    partition values as written: artist ids stay text, year stays an int.
+    ``name`` and ``out_dir`` are as for :func:`time_dim_seconds`. The schema
+    keeps partition values as written: artist ids stay text, year stays an int.
     """
-    rows = songs_one_per_id_rows(read_table(spark, data_dir, "song_catalogue"))
-    path = write_version(rows, out_dir or work_path(spark, "songs"), ["year", "artist_id"], fine=True)
+    rows, root = songs_one_per_id_rows(read_table(spark, data_dir, "song_catalogue")), out_dir or work_path(spark, "songs")
+    if name:
+        replace_dataset(spark, name, rows, root, ["year", "artist_id"], fine=True)
+        return spark.table(quoted(name)).select(*SONGS_PARTITIONED_SCHEMA.fieldNames())
+    path = write_version(rows, root, ["year", "artist_id"], fine=True)
     return read_back(spark, path, SONGS_PARTITIONED_SCHEMA)
 
 

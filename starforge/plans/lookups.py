@@ -23,8 +23,9 @@ from starforge.operators.dedup import latest_per_key, one_per_key
 from starforge.plans.plays import EVENT_ORDER
 from starforge.session import work_path
 from starforge.sources.parquet import new_version
-from starforge.sources.csv import read_quoted_csv, write_quoted_csv
+from starforge.sources.csv import read_csv_by_position, read_quoted_csv, write_quoted_csv
 from starforge.sources.tables import read_table
+from starforge.specs import CSV_EVENT_SCHEMA
 
 EXTRACT_SCHEMA = T.StructType([
     T.StructField("artist", T.StringType()), T.StructField("firstName", T.StringType()),
@@ -93,13 +94,17 @@ def plays_by_user_session_rows(events: DataFrame) -> DataFrame:
 
 
 def listeners_by_song_rows(events: DataFrame) -> DataFrame:
-    """One row per (song, user_id); names from that user's latest row for the song."""
+    """One row per (song, user_id); names from that user's latest row for the song.
+
+    Without event times, the row with the greatest session and item counts as the latest.
+    """
+    order = [c for c in EVENT_ORDER if c in events.columns]
     rows = _has_artist(events).where(F.col("userId") != F.lit("")).select(
         "song", to_int("userId").alias("user_id"),
         F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
-        *EVENT_ORDER,
+        *order,
     )
-    return latest_per_key(rows, ["song", "user_id"], EVENT_ORDER).select(
+    return latest_per_key(rows, ["song", "user_id"], order).select(
         "song", "user_id", "first_name", "last_name"
     )
 
@@ -119,22 +124,35 @@ def write_keyed(df: DataFrame, path: str, partition_key: list[str], clustering_k
     df.repartitionByRange(n, *key).sortWithinPartitions(*key).write.mode("errorifexists").parquet(path)
 
 
+def write_lookups(events: DataFrame, root: str) -> dict[str, str]:
+    """Write the three lookup tables below ``root``; return their paths."""
+    paths = {n: f"{root}/{n}" for n in ("plays_by_session", "plays_by_user_session", "listeners_by_song")}
+    write_keyed(plays_by_session_rows(events), paths["plays_by_session"], ["session_id"], ["item_in_session"])
+    write_keyed(plays_by_user_session_rows(events), paths["plays_by_user_session"],
+                ["user_id", "session_id"], ["item_in_session"])
+    write_keyed(listeners_by_song_rows(events), paths["listeners_by_song"], ["song"], ["user_id"])
+    return paths
+
+
 def build_session_lookups(log: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the CSV extract and the three lookup tables as a new version
     below ``out_dir``; return their paths."""
     root = new_version(out_dir)
-    paths = {
-        "extract": f"{root}/play_extract",
-        "plays_by_session": f"{root}/plays_by_session",
-        "plays_by_user_session": f"{root}/plays_by_user_session",
-        "listeners_by_song": f"{root}/listeners_by_song",
-    }
-    write_quoted_csv(extract_rows(log), paths["extract"])
-    write_keyed(plays_by_session_rows(log), paths["plays_by_session"], ["session_id"], ["item_in_session"])
-    write_keyed(plays_by_user_session_rows(log), paths["plays_by_user_session"],
-                ["user_id", "session_id"], ["item_in_session"])
-    write_keyed(listeners_by_song_rows(log), paths["listeners_by_song"], ["song"], ["user_id"])
-    return paths
+    write_quoted_csv(extract_rows(log), f"{root}/play_extract")
+    return {"extract": f"{root}/play_extract", **write_lookups(log, root)}
+
+
+def build_lookups_from_csv(spark: SparkSession, csv_root: str, out_dir: str) -> dict[str, str]:
+    """Consolidate daily CSV event files into one extract and load the lookup tables from it.
+
+    Columns are taken by position, whatever the headers say. Writes a new
+    version below ``out_dir`` and returns the paths of the extract and the tables.
+    """
+    root = new_version(out_dir)
+    events = read_csv_by_position(spark, csv_root, len(CSV_EVENT_SCHEMA))
+    write_quoted_csv(extract_from_csv_events(events), f"{root}/play_extract")
+    extract = read_quoted_csv(spark, f"{root}/play_extract", EXTRACT_SCHEMA)
+    return {"extract": f"{root}/play_extract", **write_lookups(extract, root)}
 
 
 def consolidate_extract(spark: SparkSession, log_root: str, out_dir: str) -> DataFrame:

@@ -16,12 +16,13 @@ profile        song match          fact key       start_time   rerun
 
 Warehouse-style profiles (upsert, incremental, reload) keep their tables in a
 Spark catalog database as external Parquet tables under a base folder; the
-lake profile writes plain partitioned Parquet datasets.
+lake profile keeps partitioned Parquet datasets under fixed names.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,8 @@ from starforge.plans.dimensions import (
 from starforge.plans.plays import EVENT_ORDER, listener_plays, plays
 from starforge.session import work_path
 from starforge.sources.files import read_catalogue_files, read_log_files
-from starforge.sources.parquet import new_version, read_back, write_version
+from starforge.sources.datasets import in_partitions, replace_dataset, replace_partitions
+from starforge.sources.parquet import new_version
 from starforge.sources.tables import read_table
 from starforge.specs import LOG_FIELDS
 
@@ -139,6 +141,10 @@ def _fact_columns(df: DataFrame, start_time, key=None) -> DataFrame:
 
 # ----------------------------------------------------------------- upsert
 
+UPSERT_TABLES = {"songs": SONGS_SCHEMA, "artists": ARTISTS_SCHEMA, "users": USERS_SCHEMA, "time": TIME_SCHEMA,
+                 "songplays": SONGPLAYS_SCHEMA}
+
+
 def load_star_upsert(spark: SparkSession, log: DataFrame, catalogue: DataFrame, db: str, base_dir: str) -> None:
     """Merge dimensions and append facts, as a row-at-a-time loader would.
 
@@ -151,15 +157,11 @@ def load_star_upsert(spark: SparkSession, log: DataFrame, catalogue: DataFrame,
 
     Running it twice on the same input appends every fact a second time.
     """
-    _ensure(spark, db, base_dir, {
-        "songs": (SONGS_SCHEMA, None), "artists": (ARTISTS_SCHEMA, None),
-        "users": (USERS_SCHEMA, None), "time": (TIME_SCHEMA, None),
-        "songplays": (SONGPLAYS_SCHEMA, None),
-    })
+    _ensure(spark, db, base_dir, {name: (schema, None) for name, schema in UPSERT_TABLES.items()})
+
     def t(name: str) -> str:
         return f"`{db}`.{name}"
 
-
     songs_batch = catalogue.select(
         "song_id", "title", "artist_id", to_int("year").alias("year"),
         to_decimal("duration", 15, 5).alias("duration"),
@@ -190,6 +192,22 @@ def load_star_upsert(spark: SparkSession, log: DataFrame, catalogue: DataFrame,
     loading.append(spark, t("songplays"), fact)
 
 
+def reset_and_load(spark: SparkSession, log: DataFrame, catalogue: DataFrame, db: str, base_dir: str) -> DataFrame:
+    """Start the upsert star afresh: nothing of its database remains, then it is loaded once.
+
+    Returns the rows of every table in the database, right after the reset and
+    after the load.
+    """
+    loading.reset_database(spark, db, UPSERT_TABLES, base_dir)
+    names = [r["tableName"] for r in spark.sql(f"SHOW TABLES IN `{db}`").where("NOT isTemporary").collect()]
+    empty = table_sizes(spark, db, names)
+    load_star_upsert(spark, log, catalogue, db, base_dir)
+    names = [r["tableName"] for r in spark.sql(f"SHOW TABLES IN `{db}`").where("NOT isTemporary").collect()]
+    full = table_sizes(spark, db, names)
+    return spark.createDataFrame([(n, empty.get(n), full[n]) for n in names],
+                                 "table_name string, rows_after_reset bigint, rows_after_load bigint")
+
+
 # ------------------------------------------------------------ incremental
 
 def load_star_incremental(spark: SparkSession, log: DataFrame, catalogue: DataFrame, db: str, base_dir: str) -> None:
@@ -242,35 +260,70 @@ def load_star_incremental(spark: SparkSession, log: DataFrame, catalogue: DataFr
 
 # ------------------------------------------------------------------- lake
 
-def load_star_lake(spark: SparkSession, log: DataFrame, catalogue: DataFrame, out_dir: str) -> dict[str, str]:
-    """Rebuild a partitioned Parquet star; every write replaces the dataset.
+LAKE_TABLES = ("songs", "artists", "users", "time", "songplays")
+
+
+def lake_fact_rows(log: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Plays joined to the one-row-per-id songs on title and artist name."""
+    matched = match_title_artist(plays(log), songs_one_per_id_rows(catalogue))
+    fact = _fact_columns(matched, millis_to_second("ts"))
+    fact = fact.withColumn("year", F.year("start_time").cast("int")).withColumn("month", F.month("start_time").cast("int"))
+    return sparse_key(fact).select(*LAKE_SONGPLAYS_SCHEMA.fieldNames())
+
 
-    Each dataset ``<out_dir>/<name>`` receives a new version folder per run;
-    the returned paths name the versions of this run, which replace the
-    earlier ones for readers (earlier files are never deleted by the job).
+def load_star_lake(spark: SparkSession, log: DataFrame, catalogue: DataFrame, db: str, out_dir: str) -> list[str]:
+    """Rebuild the five datasets of a partitioned Parquet star.
 
-    songs are partitioned by year and artist, time and songplays by year and
-    month. Plays join the one-row-per-id songs on title and artist name
-    (computed once more from the catalogue rather than listed back from its
-    many small partition files); unmatched plays are dropped. Returns the
-    dataset paths.
+    Each is found as ``<db>.<name>`` and stored below ``<out_dir>/<name>``. A
+    rerun replaces all of them. songs are partitioned by year and artist, time
+    and songplays by year and month; unmatched plays are dropped. Returns the
+    folders of earlier processes that were replaced, which their owner can
+    remove.
     """
     root = out_dir.rstrip("/")
-    paths = {
-        "songs": write_version(songs_one_per_id_rows(catalogue), f"{root}/songs", ["year", "artist_id"], fine=True),
-        "artists": write_version(artists_one_per_id_rows(catalogue), f"{root}/artists"),
-        "users": write_version(users_latest_rows(log), f"{root}/users"),
-        "time": write_version(time_seconds_rows(log), f"{root}/time", ["year", "month"]),
-    }
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{root}/_database'")
 
-    matched = match_title_artist(plays(log), songs_one_per_id_rows(catalogue))
-    fact = _fact_columns(matched, millis_to_second("ts"))
-    fact = fact.withColumn("year", F.year("start_time").cast("int")).withColumn(
-        "month", F.month("start_time").cast("int")
-    )
-    fact = sparse_key(fact).select(*[f.name for f in LAKE_SONGPLAYS_SCHEMA.fields])
-    paths["songplays"] = write_version(fact, f"{root}/songplays", ["year", "month"])
-    return paths
+    def replace(name: str, rows: DataFrame, parts: list[str] | None = None, fine: bool = False) -> list[str]:
+        return replace_dataset(spark, f"{db}.{name}", rows, f"{root}/{name}", parts, fine)
+
+    return (replace("songs", songs_one_per_id_rows(catalogue), ["year", "artist_id"], fine=True)
+            + replace("artists", artists_one_per_id_rows(catalogue))
+            + replace("users", users_latest_rows(log))
+            + replace("time", time_seconds_rows(log), ["year", "month"])
+            + replace("songplays", lake_fact_rows(log, catalogue), ["year", "month"]))
+
+
+def erase_listeners(spark: SparkSession, log: DataFrame, db: str, out_dir: str, user_ids: Sequence[str]) -> list[str]:
+    """Take listeners out of the star that :func:`load_star_lake` built.
+
+    Afterwards each dataset holds what it would if ``log`` had no rows of
+    ``user_ids``, whether or not it still has them. Only the months of plays and
+    seconds that change are written anew, and no replaced file is kept, other
+    than those of earlier processes, whose folders are returned. Songs and
+    artists hold no listener. Ids that the star lacks change nothing.
+    """
+    root, ids = out_dir.rstrip("/"), [str(i) for i in user_ids]
+    numbers = [int(i) for i in ids if i.strip().isdigit()]
+    others = log.where(F.col("userId").isNull() | ~F.col("userId").isin(ids))
+    erased = F.coalesce(F.col("user_id").isin(numbers), F.lit(False))
+    left = []
+
+    users = spark.table(f"`{db}`.users")
+    if users.where(erased).limit(1).count():
+        left += replace_dataset(spark, f"{db}.users", users.where(~erased), f"{root}/users")
+
+    fact = spark.table(f"`{db}`.songplays")
+    months = fact.where(erased & F.col("year").isNotNull()).select("year", "month").distinct().collect()
+    left += replace_partitions(spark, f"{db}.songplays", in_partitions(fact, months).where(~erased), months, f"{root}/songplays")
+
+    time, still = spark.table(f"`{db}`.time"), plays(others).select(millis_to_second("ts").alias("start_time"))
+    months = time.where("year IS NOT NULL").join(still, "start_time", "left_anti").select("year", "month").distinct().collect()
+    return left + replace_partitions(spark, f"{db}.time", in_partitions(time, months).join(still, "start_time", "left_semi"),
+                                     months, f"{root}/time")
+
+
+def table_sizes(spark: SparkSession, db: str, tables: Sequence[str]) -> dict[str, int]:
+    return {name: spark.table(f"`{db}`.{name}").count() for name in tables}
 
 
 # ----------------------------------------------------------------- reload
@@ -415,12 +468,25 @@ def load_star_upsert_files(spark: SparkSession, log_root: str, song_root: str,
     return spark.table(f"`{db}`.songplays")
 
 
-def load_star_lake_files(spark: SparkSession, log_root: str, song_root: str, out_dir: str) -> DataFrame:
+def load_star_lake_files(spark: SparkSession, log_root: str, song_root: str, db: str, out_dir: str) -> DataFrame:
     """Lake-profile rebuild from raw JSON folders; returns the fact as written."""
     log = read_log_files(spark, log_root, with_file=False)
     catalogue = read_catalogue_files(spark, song_root)
-    paths = load_star_lake(spark, log, catalogue, out_dir)
-    return read_back(spark, paths["songplays"], LAKE_SONGPLAYS_SCHEMA)
+    load_star_lake(spark, log, catalogue, db, out_dir)
+    return spark.table(f"`{db}`.songplays")
+
+
+def lake_star_erase_listeners(spark: SparkSession, data_dir: str, user_ids: Sequence[str] = ("7",),
+                              out_dir: str | None = None) -> DataFrame:
+    """Build the lake star, erase listeners from it and report each dataset's rows before and after."""
+    db = _fresh_db("lake")
+    root, log = out_dir or work_path(spark, db), read_table(spark, data_dir, "listen_events")
+    load_star_lake(spark, log, read_table(spark, data_dir, "song_catalogue"), db, root)
+    before = table_sizes(spark, db, LAKE_TABLES)
+    erase_listeners(spark, log, db, root, user_ids)
+    after = table_sizes(spark, db, LAKE_TABLES)
+    return spark.createDataFrame([(n, before[n], after[n]) for n in LAKE_TABLES],
+                                 "dataset string, rows_before bigint, rows_after bigint")
 
 
 def star_load_incremental(spark: SparkSession, data_dir: str, base_dir: str | None = None) -> DataFrame:
@@ -631,3 +697,14 @@ r AS (
          (SELECT count(*) FROM songs WHERE artist_id IS NOT NULL AND artist_id NOT IN (SELECT artist_id FROM artists)))
 SELECT 'foreign_key' AS "check", table_name, column_name, CAST(observed AS BIGINT) AS observed,
        CAST(0 AS BIGINT) AS expected, observed = 0 AS passed FROM r ORDER BY pos"""
+
+
+LAKE_STAR_ERASE_LISTENERS_SQL = """
+WITH p AS (SELECT *, userId = '7' AS erased FROM listen_events WHERE page = 'NextSong'),
+s AS (SELECT DISTINCT ON (song_id) * FROM song_catalogue),
+f AS (SELECT p.erased FROM p JOIN s ON s.title = p.song AND s.artist_name = p.artist)
+SELECT 'songs' AS dataset, (SELECT count(*) FROM s) AS rows_before, (SELECT count(*) FROM s) AS rows_after
+UNION ALL SELECT 'artists', count(DISTINCT artist_id), count(DISTINCT artist_id) FROM song_catalogue
+UNION ALL SELECT 'users', count(DISTINCT userId), count(DISTINCT userId) FILTER (WHERE NOT erased) FROM p WHERE userId <> ''
+UNION ALL SELECT 'time', count(DISTINCT ts // 1000), count(DISTINCT ts // 1000) FILTER (WHERE erased IS DISTINCT FROM true) FROM p
+UNION ALL SELECT 'songplays', count(*), count(*) FILTER (WHERE erased IS DISTINCT FROM true) FROM f"""

@@ -1,5 +1,6 @@
 """Rerun behaviour of the four star-load policies, on small made-up inputs."""
 
+import glob
 import os
 
 from pyspark.sql import Row
@@ -84,18 +85,35 @@ def test_reload_profile_is_repeatable(spark, tmp_out):
     assert spark.table(f"{db}.time").count() == 5
 
 
-def test_lake_profile_writes_new_versions(spark, tmp_out):
+def test_lake_star_keeps_its_names(spark, tmp_out):
     log, cat = _inputs(spark)
     out = os.path.join(tmp_out, "lake")
-    first = star.load_star_lake(spark, log, cat, out)
-    second = star.load_star_lake(spark, log, cat, out)
-    assert first["songplays"] != second["songplays"]
-    fact = star.read_back(spark, second["songplays"], star.LAKE_SONGPLAYS_SCHEMA).collect()
+    star.load_star_lake(spark, log, cat, "lake_names_test", out)
+    star.load_star_lake(spark, log, cat, "lake_names_test", out)
+    fact = spark.table("lake_names_test.songplays").collect()
     assert sorted(r.song_id for r in fact) == ["S1", "S1", "S3", "S4"]
     assert len({r.songplay_id for r in fact}) == 4
-    songs = star.read_back(spark, second["songs"], star.LAKE_SONGS_SCHEMA).collect()
+    songs = spark.table("lake_names_test.songs").collect()
     assert {(r.song_id, r.year, r.artist_id) for r in songs} == {
         ("S1", 2015, "AR1"), ("S2", 0, "AR2"), ("S3", 0, "AR3"), ("S4", 0, "AR3")}
+    assert all(len(glob.glob(f"{out}/{name}/v*")) == 1 for name in star.LAKE_TABLES)
+
+
+def test_erased_listeners_leave_no_trace(spark, small_dir, tmp_out):
+    log, cat = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("listen_events", "song_catalogue"))
+    keep = "userId IS NULL OR userId NOT IN ('7', '12')"
+    star.load_star_lake(spark, log, cat, "erase_test", f"{tmp_out}/a")
+    star.load_star_lake(spark, log.where(keep), cat, "never_test", f"{tmp_out}/b")
+
+    def rows(db, name):
+        return sorted(map(str, spark.table(f"{db}.{name}").drop("songplay_id").collect()))
+
+    for ids in (["no such listener", "123456789"], ["7", "12"], ["7"]):
+        assert star.erase_listeners(spark, log, "erase_test", f"{tmp_out}/a", ids) == []
+    assert [rows("erase_test", n) == rows("never_test", n) for n in star.LAKE_TABLES] == [True] * 5
+    for name in ("users", "songplays"):
+        files = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_out}/a/{name}")
+        assert files.count() and files.where("user_id IN (7, 12)").count() == 0
 
 
 def test_sql_checks_write_the_report_row_before_raising(spark, tmp_out):
@@ -130,3 +148,19 @@ def test_quality_gate_stops_only_when_asked(spark, tmp_out):
         star.quality_gate(report, os.path.join(tmp_out, "r2"), stop_on_failure=True)
     written = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(tmp_out, "r2"))
     assert written.count() == 1
+
+
+def test_reset_leaves_nothing_of_the_database(spark, tmp_out):
+    log, cat = _inputs(spark)
+    base = os.path.join(tmp_out, "reset")
+    assert "reset_test" not in [d.name for d in spark.catalog.listDatabases()]
+    first = sorted(map(tuple, star.reset_and_load(spark, log, cat, "reset_test", base).collect()))
+    assert [r[0] for r in first] == ["artists", "songplays", "songs", "time", "users"]
+    assert all(r[1] == 0 and r[2] > 0 for r in first)
+    star.loading.publish(spark, "reset_test.further", cat, base)
+    star.loading.publish(spark, "reset_other_test", cat, base)
+    before = set(glob.glob(f"{base}/**/*.parquet", recursive=True))
+    assert sorted(map(tuple, star.reset_and_load(spark, log, cat, "reset_test", base).collect())) == first
+    still = {f for f in before if os.path.exists(f)}
+    assert still and all("reset_other_test" in f for f in still)
+    assert spark.table("reset_other_test").count() == cat.count()
