@@ -7,21 +7,27 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.words import slices, split_words
+from starforge.llm.words import SPACED, slices, split_words
 
 # Words whose ids a Python worker remembers, at most; then it starts anew.
 REMEMBERED = 1_000_000
-_AS_IS = bytes(range(256))
+# Full stops or commas at the end of a word. Other capitals than A-Z are left out:
+# in lower case, some become several characters.
+_STOPS = r"([A-Z\p{Ll}\p{Lo}\p{N}])([.,]+)(\s|$)"
+# Stands between words that are encoded together.
+_BETWEEN = "\x01"
 
 
 class _WordIds:
     """Token ids of words, each distinct word encoded once.
 
-    Right for tokenizers that treat white space as the end of a token and
-    don't encode it: a text's ids are then those of its words in a row.
+    For tokenizers that lower-case texts, drop white space and end a token at
+    it, and take punctuation apart from words. A text's ids are then those of
+    its words in a row, and "Word," has those of "word" and ",".
     """
 
     def __init__(self, path: str):
@@ -29,31 +35,48 @@ class _WordIds:
         from tokenizers import Tokenizer
 
         self.path, self.tokenizer = path, Tokenizer.from_file(path)
+        if self._encoded("Some Words, split.\nÉté.") != self._encoded("some words , split . Été ."):
+            raise ValueError(f"{path} does not lower-case texts and split them at white space and punctuation")
+        self.between = self._encoded(_BETWEEN)
         self.forget()
 
+    def _encoded(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def forget(self) -> None:
         self.row, self.size, self.start, self.ids = {}, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each has."""
+        if len(self.between) == 1:
+            together = [f" {_BETWEEN} ".join([*words[i:i + 1000], ""]) for i in range(0, len(words), 1000)]
+            ids = np.concatenate([np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(together, add_special_tokens=False)])
+            ends = ids == self.between[0]
+            # A word may hold the mark itself.
+            if ends.sum() == len(words):
+                return ids[~ends], np.diff(np.flatnonzero(ends), prepend=-1) - 1
+        each = [self._encoded(w) for w in words]
+        return np.concatenate([np.array(e, np.uint32) for e in each]), np.array([len(e) for e in each])
+
     def learn(self, words: list[str]) -> None:
         if len(self.row) + len(words) > REMEMBERED:
             self.forget()
         new = [w for w in words if w not in self.row]
         if not new:
             return
-        encoded = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        size = np.array([len(e) for e in encoded])
+        ids, size = self._encode_words(new)
         self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])
         self.size = np.concatenate([self.size, size])
-        self.ids = np.concatenate([self.ids, *encoded])
+        self.ids = np.concatenate([self.ids, ids])
         self.row.update(zip(new, range(len(self.row), len(self.row) + len(new))))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row with ``end_id`` after each text, and where the texts start (with the end last)."""
-        words, starts = split_words(texts, _AS_IS)
+        words, starts = split_words(pc.replace_substring_regex(texts, _STOPS, r"\1 \2\3"), SPACED)
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         self.learn(distinct)
-        rows = np.array([self.row[w] for w in distinct], np.int64)[coded.indices.to_numpy()]
+        rows = np.fromiter(map(self.row.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
         size = self.size[rows]
         before = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.repeat(self.start[rows] - before[:-1], size) + np.arange(before[-1])]
