@@ -3,6 +3,7 @@
 import bisect
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -135,3 +136,38 @@ def test_deep_and_broken_pages():
     assert main_text("<p>a</b></div><!-- open") == "a"
     nest = "<div>" * 300 + "deep" + "</div>" * 300
     assert main_text(f"<div><article><p>before</p>{nest}<p>after</p></article></div><div>around</div>") == "before\n\ndeep\n\nafter"
+
+
+# Made-up pages, each with one habit of real ones.
+@pytest.mark.parametrize("page", [
+    '<div class="site-content no-sidebar"><article>%s</article></div>',
+    '<article><div class="elementor-element elementor-widget">%s</div></article>',
+    '<form action=x><div class="menu">Menu</div><main>%s</main></form>',
+    '<div id="page-banner-wrap"><h1></h1><div>%s</div></div>',
+    "<article><p title=it's></p>%s<p title=that's></p></article>",
+    '<article>%s<p title="open></p></article>',
+    "<div>" * 200 + "<nav>Menu <nav>deep</nav> <b>still</b></nav><div class=sidebar>Side</div>%s" + "</div>" * 200,
+])
+def test_articles_stay_whatever_surrounds_them(page):
+    assert main_text(page % "<p>One was said.</p><p>Two was said, at length.</p>") == "One was said.\n\nTwo was said, at length."
+
+
+def test_comments_longer_than_the_article_go():
+    comments = "<article><p>A reader says a lot.</p></article>" * 20
+    assert main_text(f"<div><h1>Title</h1><p>Short.</p><section class='comments'>{comments}</section></div>") == "Title\n\nShort."
+
+
+def test_headings_that_recur_in_articles_stay():
+    def page(a, b):
+        return (f"<article><h1>{a}</h1><h2>Ingredients</h2><p>{b} eggs</p><h2>Method</h2><div><p>Boil {b} times.</p></div>"
+                "<h2>Read on</h2><ul><li><a href=/>More</a></ul></article>")
+
+    others = [prune(parse(page(*x))) for x in (("Soup", "two"), ("Stew", "six"))]
+    assert main_text(page("Cake", "nine"), *others) == "Cake\n\nIngredients\n\nnine eggs\n\nMethod\n\nBoil nine times."
+
+
+@pytest.mark.parametrize("part", ["<a x=' ", '<a "', "<a ", "<a b=c", "<!", "='", "</"])
+def test_hostile_pages_take_linear_time(part):
+    begun = time.process_time()
+    parse(part * 100_000)
+    assert time.process_time() - begun < 20
