@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge.llm.storage import stored
+from starforge.llm.storage import stored, unused
 from starforge.llm.words import full_windows, mix, slices, word_hashes
 
 # Words end at ASCII white space; case and punctuation count.
@@ -109,15 +109,15 @@ def _without(text: str, first: np.ndarray, count: np.ndarray, width: int) -> tup
     return (data[:at[0]] + b"".join(kept)).decode(), int(gone.sum())
 
 
-def _removed(count: str, width: int):
-    """Texts without the windows listed in ``_found``, and the words these had."""
+def _removed(runs: str, count: str, width: int):
+    """Texts without the windows listed in column ``runs``, and the words these had."""
     def run(batches):
         for batch in batches:
             texts, removed = batch["text"].to_pylist(), [0] * batch.num_rows
-            for row in np.flatnonzero(batch["_found"].is_valid().to_numpy(zero_copy_only=False)).tolist():
-                found = batch["_found"][row].values
+            for row in np.flatnonzero(batch[runs].is_valid().to_numpy(zero_copy_only=False)).tolist():
+                found = batch[runs][row].values
                 texts[row], removed[row] = _without(texts[row], found.field(0).to_numpy(), found.field(1).to_numpy(), width)
-            names = [n for n in batch.schema.names if n != "_found"]
+            names = [n for n in batch.schema.names if n != runs]
             yield pa.record_batch([*(pa.array(texts, pa.string()) if n == "text" else batch[n] for n in names),
                                    pa.array(removed, pa.int64())], [*names, count])
     return run
@@ -142,6 +142,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 30, count: str = "r
     """
     kind = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, print bigint, start int"
     doc = ["doc_id", "print"]
+    runs, own_id, own_print = (unused(docs, name) for name in ("_found", "_id", "_print"))
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("print"), "text")
     spans = stored(texts.mapInArrow(_spans(min_words), f"{kind}, count int, anchor bigint, span bigint"), "spans")
     # Tables of keys are stored, so that a join can split the rows of a very common one.
@@ -156,10 +157,10 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 30, count: str = "r
     windows = stored(texts.join(still_open, doc).mapInArrow(_windows(min_words), f"{kind}, window bigint"), "windows")
     single = windows.join(stored(_known(windows, "window"), "repeated"), "window").where("first < doc_id")
     found = (told.where("known").select(*doc, "start", "count").unionByName(single.select(*doc, "start", F.lit(1).alias("count")))
-             .groupBy(*doc).agg(F.collect_set(F.struct("start", "count")).alias("_found")).withColumnsRenamed({"doc_id": "_id", "print": "_print"}))
-    whole = docs.join(found, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_print")), "left")
+             .groupBy(*doc).agg(F.collect_set(F.struct("start", "count")).alias(runs)).withColumnsRenamed({"doc_id": own_id, "print": own_print}))
+    whole = docs.join(found, (F.col("doc_id") == F.col(own_id)) & (F.xxhash64("text") == F.col(own_print)), "left")
     schema = T.StructType([*docs.schema.fields, T.StructField(count, T.LongType())])
-    return whole.select(*docs.columns, "_found").mapInArrow(_removed(count, min_words), schema)
+    return whole.select(*docs.columns, runs).mapInArrow(_removed(runs, count, min_words), schema)
 
 
 def documents_without_repeats(spark, data_dir: str) -> DataFrame:

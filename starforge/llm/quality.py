@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.storage import stored
+from starforge.llm.storage import stored, unused
 from starforge.llm.words import ALNUM, folded, full_windows, mix, slices, split_words, window_hashes, word_hashes
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -197,7 +197,8 @@ def learn_markers(labelled: DataFrame, least: int = 6, most: int = 1000) -> list
     """Hashes of words that toxic texts have and next to no other.
 
     A word has to follow ``least`` different words, so that the copies of one
-    toxic text don't turn all their words into markers.
+    toxic text don't turn all their words into markers. The ``most`` frequent
+    ones are used; they are part of what is learned from the labelled sample.
     """
     pairs = labelled.mapInArrow(_word_pairs, "word long, before long, toxic long").distinct()
     words = pairs.groupBy("word").agg(F.sum("toxic").alias("hits"), F.count_if(F.col("toxic") == 0).alias("others"))
@@ -240,7 +241,8 @@ def judged_quality(docs: DataFrame, labels: DataFrame, name: str = "statistics",
 
 def drop_poor_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that the rules learned from ``labels`` reject."""
-    return judged_quality(docs, labels, "_judged").where("_judged.kept").select(*docs.columns)
+    verdict = unused(docs, "_judged")
+    return judged_quality(docs, labels, verdict).where(f"{verdict}.kept").select(*docs.columns)
 
 
 def quality_report(spark, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ table of entities that would grow with the corpus.
 
 A person is known by a title or a common given name before the surname. Other
 documents may name the same person by surname alone, so the names found are
-looked up in all documents, except for words that also occur in lower case.
+looked up in all documents, except for words that occur in lower case more than a
+quarter of the time.
 """
 
 from __future__ import annotations
@@ -17,17 +18,19 @@ import hashlib
 import re
 import secrets
 from collections.abc import Callable, Iterable
-from functools import lru_cache
+from functools import cache, lru_cache
 from math import isqrt
+from unicodedata import category
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge.llm.storage import stored
+from starforge.llm.storage import stored, unused
 from starforge.llm.words import slices, split_words
 
 KINDS = ("email", "card", "ip", "phone", "ssn", "name")
@@ -62,6 +65,18 @@ QUOTES = "«»„“”‘’‚‹›…–—¿¡"
 LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóú", "àèìòù", "âêîôû", "äöü", "аеиоуыэюя", "бвгджзклмнпрстфхцчш", "αεηιουω", "βγδζθκλμνξπρστφχψ")
 CLASSES = {c: letters for group in LETTERS for letters in (group, group.upper()) for c in letters}
 DIGITS = "0123456789"
+GIVEN_WORDS = frozenset(n for names in GIVEN for n in names)
+# Addresses, whose parts say nothing about how a word is written elsewhere.
+ADDRESS = r"\S*@\S+|\S+://\S+|www\.\S+"
+
+
+@cache
+def _class(c: str) -> str:
+    """The characters that may stand in for ``c``: its own class, or letters of its kind near it in its script."""
+    if c in CLASSES or not c.isalpha():
+        return CLASSES.get(c, c)
+    first, kind = ord(c) & ~127, category(c)
+    return "".join(x for x in map(chr, range(first, first + 128)) if category(x) == kind and x.isalpha() and x not in CLASSES)
 
 
 class Surrogates:
@@ -99,7 +114,7 @@ class Surrogates:
 
     def spelled(self, text: str, kind: str, keep: int = 0) -> str:
         """Another text of the same form: each letter or digit stays in its class; ``keep`` last ones stay."""
-        letters = [DIGITS if c in DIGITS else CLASSES.get(c, c) for c in text]
+        letters = [DIGITS if c in DIGITS else _class(c) for c in text]
         letters[len(text) - keep:] = text[len(text) - keep:]
         size = value = 0
         for c, own in zip(text, letters):
@@ -153,7 +168,16 @@ class Surrogates:
         for k, names in enumerate(GIVEN):
             if text in names:
                 return names[self.permuted(names.index(text), len(names), f"given:{k}")]
-        return self.spelled(text, "name", keep=1)
+        # No other word may turn into a given name, which is the surrogate of another one.
+        new = self.spelled(text, "name", keep=_ending(text))
+        while new in GIVEN_WORDS:
+            new = self.spelled(new, "name", keep=_ending(text))
+        return new
+
+
+def _ending(text: str) -> int:
+    """The letters kept at a name's end: one in scripts whose endings tell a gender."""
+    return int(text[-1] in CLASSES)
 
 
 def _luhn(text: str) -> int:
@@ -210,18 +234,28 @@ def _cased(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pc.utf8_trim(coded.dictionary, QUOTES).cast(pa.string()), coded.indices.to_numpy(), starts
 
 
-def _lower(batches):
-    """Words that occur in lower case in each run of texts."""
+def _cases(batches):
+    """How often each word occurs in lower case and with a capital, outside addresses."""
     for batch in slices(batches):
-        words = _cased(batch["text"])[0]
-        yield pa.record_batch([words.filter(pc.utf8_is_lower(words)).unique()], ["word"])
+        words, at, _ = _cased(pc.replace_substring_regex(batch["text"], ADDRESS, " "))
+        first = pc.utf8_slice_codeunits(words, 0, 1)
+        seen = pd.DataFrame({"word": pc.utf8_lower(words).to_numpy(zero_copy_only=False), "n": np.bincount(at, minlength=len(words)),
+                             "lower": pc.utf8_is_lower(first).to_numpy(zero_copy_only=False),
+                             "upper": pc.utf8_is_upper(first).to_numpy(zero_copy_only=False)})
+        seen["lower"] *= seen["n"]
+        seen["upper"] *= seen["n"]
+        seen = seen.groupby("word", sort=False, as_index=False)[["lower", "upper"]].sum()
+        seen = seen[seen["lower"] > 0]
+        yield pa.record_batch([pa.array(seen["word"], pa.string()), pa.array(seen["lower"].to_numpy(np.int64)),
+                               pa.array(seen["upper"].to_numpy(np.int64))], ["word", "lower", "upper"])
 
 
 def _capitalised(batches):
-    """Each text's words that begin with a capital."""
+    """Each text's words that don't begin with a small letter."""
     for batch in slices(batches):
         words, at, starts = _cased(batch["text"])
-        capital = pc.utf8_is_upper(pc.utf8_slice_codeunits(words, 0, 1)).to_numpy(zero_copy_only=False)
+        first = pc.utf8_slice_codeunits(words, 0, 1)
+        capital = pc.and_(pc.utf8_is_alpha(first), pc.invert(pc.utf8_is_lower(first))).to_numpy(zero_copy_only=False)
         doc = np.repeat(np.arange(batch.num_rows), np.diff(starts))[capital[at]]
         pairs = np.unique(doc * len(words) + at[capital[at]])
         doc, word = np.divmod(pairs, max(1, len(words)))
@@ -229,13 +263,14 @@ def _capitalised(batches):
 
 
 def known_names(docs: DataFrame) -> DataFrame:
-    """For each text, by its hash ``_print``, the words in it that are names in any document."""
+    """For each text, by its hash ``print``, the words in it that are ``known`` as names in any document."""
     texts = docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("print"), "text")
     names = stored(texts.select("text").mapInArrow(_names, "name string").distinct(), "names")
-    lower = texts.select("text").mapInArrow(_lower, "word string")
-    names = stored(names.join(lower, F.lower("name") == F.col("word"), "left_anti"), "surnames")
+    cases = texts.select("text").mapInArrow(_cases, "word string, lower bigint, upper bigint")
+    common = cases.groupBy("word").agg(F.sum("lower").alias("lower"), F.sum("upper").alias("upper")).where("3 * lower > upper")
+    names = stored(names.join(common, F.lower("name") == F.col("word"), "left_anti"), "surnames")
     found = texts.mapInArrow(_capitalised, "print bigint, name string").join(names, "name")
-    return stored(found.groupBy(F.col("print").alias("_print")).agg(F.collect_set("name").alias("_known")), "known-names")
+    return stored(found.groupBy("print").agg(F.collect_set("name").alias("known")), "known-names")
 
 
 def with_surrogates(docs: DataFrame, key: str, counts: str = "entities") -> DataFrame:
@@ -247,20 +282,21 @@ def with_surrogates(docs: DataFrame, key: str, counts: str = "entities") -> Data
     every run; without it they can't be undone. All rows and columns stay, the
     struct column ``counts`` is added; a null text stays null and has none.
     """
-    names = docs.columns
+    names, own_print, own_known = docs.columns, unused(docs, "_print"), unused(docs, "_known")
 
     def run(batches):
         surrogates = Surrogates(key)
         for batch in slices(batches):
             done = [(None, dict.fromkeys(KINDS, 0)) if t is None else replace_entities(t, surrogates, sorted(k or ()))
-                    for t, k in zip(batch["text"].to_pylist(), batch["_known"].to_pylist())]
+                    for t, k in zip(batch["text"].to_pylist(), batch[own_known].to_pylist())]
             columns = [pa.array([t for t, _ in done], pa.string()) if c == "text" else batch[c] for c in names]
             yield pa.record_batch([*columns, pa.array([n for _, n in done], pa.struct([(k, pa.int64()) for k in KINDS]))],
                                   [*names, counts])
 
     schema = T.StructType([*docs.schema.fields, T.StructField(counts, T.StructType([T.StructField(k, T.LongType()) for k in KINDS]))])
-    known = docs.join(known_names(docs), F.xxhash64("text") == F.col("_print"), "left")
-    return known.select(*names, "_known").mapInArrow(run, schema)
+    known = known_names(docs).withColumnsRenamed({"print": own_print, "known": own_known})
+    known = docs.join(known, F.xxhash64("text") == F.col(own_print), "left")
+    return known.select(*names, own_known).mapInArrow(run, schema)
 
 
 def documents_with_surrogates(spark, data_dir: str, key: str | None = None) -> DataFrame:

@@ -5,10 +5,12 @@ import re
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from starforge.llm import quality
 from starforge.llm.decontaminate import find_contamination, judged, remove_contaminated
 from starforge.llm.secrets import find_secrets
-from starforge.llm.surrogates import Surrogates, replace_entities, with_surrogates
+from starforge.llm.surrogates import GIVEN_WORDS, Surrogates, replace_entities, with_surrogates
 
 WORDS = [f"w{k}" for k in range(300)]
 
@@ -128,3 +130,23 @@ def test_names_without_a_title_have_the_same_surrogate(spark):
     given, surname = one.name("Anna"), one.name("Petrova")
     assert got == {0: (f"Mrs. {given} {surname} left.", 1), 1: (f"{given} {surname} called.", 1), 2: (f"Then «{surname}» wrote.", 1),
                    3: (f"Mr. {one.name('Brown')} came.", 1), 4: (texts[4], 0), 5: (f"{one.name('Laura')} {one.name('Novak')} sang.", 1), 6: (None, 0)}
+
+
+def test_names_don_t_leak(spark):
+    # Made-up people; an address or a rare small letter must not unprotect a surname.
+    texts = ["Frau Petrova called.", "Write to petrova@example.com or see https://petrova.example.com/petrova", "Then Petrova wrote. Petrova left, petrova said.",
+             "Mr. 王小明 came; 王小明 left.", "Mr Grün ate grün and grün and grün.", "Some Grün here."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("_known", F.lit("x")).withColumn("_print", F.lit("y"))
+    got = [r["text"] for r in with_surrogates(docs, "key").orderBy("doc_id").collect()]
+    assert "Petrova" not in "".join(got) and "王小明" not in "".join(got)
+    name = got[0].split()[1]
+    assert got[2].startswith(f"Then {name} wrote. {name} left")
+    assert got[5] == "Some Grün here."
+
+
+def test_no_two_names_share_a_surrogate():
+    rng, surrogates = random.Random(8), Surrogates("key")
+    words = {rng.choice("PMKAS") + "".join(rng.choices("aeiulrn", k=rng.choice([2, 3]))) for _ in range(4000)} | GIVEN_WORDS | {"李明", "王明", "王李"}
+    new = {w: surrogates.name(w) for w in words}
+    assert len(set(new.values())) == len(words)
+    assert all(a != b for a, b in new.items())
