@@ -16,7 +16,7 @@ from starforge.llm.line_dedup import drop_repeated_passages
 from starforge.llm.ngram_join import ngram_classes
 from starforge.llm.packing import pack_documents
 from starforge.llm.quality import drop_poor_documents
-from starforge.llm.storage import stored
+from starforge.llm.storage import stored, unused
 from starforge.sources.tables import read_table
 
 
@@ -27,8 +27,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep each passage in its first document; drop documents of which nothing is left."""
-    told = drop_repeated_passages(docs, count="_removed")
-    changed = F.col("_removed") > 0
+    removed = unused(docs, "_removed")
+    told = drop_repeated_passages(docs, count=removed)
+    changed = F.col(removed) > 0
     told = told.where(~changed | (F.trim("text") != ""))
     return told.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
