@@ -221,10 +221,17 @@ def replace_entities(text: str, surrogates: Surrogates, known: Iterable[str] = (
     return text, found
 
 
+def _any_case(words: pa.Array) -> np.ndarray:
+    """A hash of each word that capitals don't change."""
+    lower = pc.utf8_lower(words).to_numpy(zero_copy_only=False)
+    return pd.util.hash_array(lower, categorize=False).view(np.int64) if len(lower) else np.zeros(0, np.int64)
+
+
 def _names(batches):
     """Words of the names found in each run of texts."""
     for batch in slices(batches):
-        yield pa.record_batch([pa.array({w for t in batch["text"].to_pylist() for name in _people(t) for w in name}, pa.string())], ["name"])
+        names = pa.array({w for t in batch["text"].to_pylist() for name in _people(t) for w in name}, pa.string())
+        yield pa.record_batch([names, pa.array(_any_case(names))], ["name", "word"])
 
 
 def _cased(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -238,16 +245,11 @@ def _cases(batches):
     """How often each word occurs in lower case and with a capital, outside addresses."""
     for batch in slices(batches):
         words, at, _ = _cased(pc.replace_substring_regex(batch["text"], ADDRESS, " "))
-        first = pc.utf8_slice_codeunits(words, 0, 1)
-        seen = pd.DataFrame({"word": pc.utf8_lower(words).to_numpy(zero_copy_only=False), "n": np.bincount(at, minlength=len(words)),
-                             "lower": pc.utf8_is_lower(first).to_numpy(zero_copy_only=False),
-                             "upper": pc.utf8_is_upper(first).to_numpy(zero_copy_only=False)})
-        seen["lower"] *= seen["n"]
-        seen["upper"] *= seen["n"]
-        seen = seen.groupby("word", sort=False, as_index=False)[["lower", "upper"]].sum()
-        seen = seen[seen["lower"] > 0]
-        yield pa.record_batch([pa.array(seen["word"], pa.string()), pa.array(seen["lower"].to_numpy(np.int64)),
-                               pa.array(seen["upper"].to_numpy(np.int64))], ["word", "lower", "upper"])
+        first, n = pc.utf8_slice_codeunits(words, 0, 1), np.bincount(at, minlength=len(words))
+        seen = pd.DataFrame({"word": _any_case(words), "lower": n * pc.utf8_is_lower(first).to_numpy(zero_copy_only=False),
+                             "upper": n * pc.utf8_is_upper(first).to_numpy(zero_copy_only=False)})
+        seen = seen.groupby("word", sort=False, as_index=False).sum()
+        yield pa.record_batch([pa.array(seen[c].to_numpy(np.int64)) for c in seen], list(seen))
 
 
 def _capitalised(batches):
@@ -265,10 +267,10 @@ def _capitalised(batches):
 def known_names(docs: DataFrame) -> DataFrame:
     """For each text, by its hash ``print``, the words in it that are ``known`` as names in any document."""
     texts = docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("print"), "text")
-    names = stored(texts.select("text").mapInArrow(_names, "name string").distinct(), "names")
-    cases = texts.select("text").mapInArrow(_cases, "word string, lower bigint, upper bigint")
+    names = stored(texts.select("text").mapInArrow(_names, "name string, word bigint").distinct(), "names")
+    cases = texts.select("text").mapInArrow(_cases, "word bigint, lower bigint, upper bigint")
     common = cases.groupBy("word").agg(F.sum("lower").alias("lower"), F.sum("upper").alias("upper")).where("3 * lower > upper")
-    names = stored(names.join(common, F.lower("name") == F.col("word"), "left_anti"), "surnames")
+    names = stored(names.join(common, "word", "left_anti").drop("word"), "surnames")
     found = texts.mapInArrow(_capitalised, "print bigint, name string").join(names, "name")
     return stored(found.groupBy("print").agg(F.collect_set("name").alias("known")), "known-names")
 
