@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from pyspark.ml.feature import Bucketizer
 
 from starforge.functions.time import _col
+from starforge.session import work_path
 
 # Number of key-range buckets per shuffle partition used by sequence_key.
 _BUCKETS_PER_PARTITION = 4
@@ -60,9 +61,15 @@ def sequence_key(
     row per range, so its broadcast is bounded by the bucket count. Rows equal
     on every order column may take their ids in any order.
 
+    The rows are stored below the cluster's shared folder first, so whatever
+    computes them runs once and not for every step.
+
     ``start`` is the first id, for example the next free id of a table.
     """
     spark = df.sparkSession
+    path = work_path(spark, "sequence")
+    df.write.parquet(path)
+    df = spark.read.schema(df.schema).parquet(path)
     first = order[0]
     n_buckets = max(
         1,

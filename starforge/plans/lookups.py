@@ -243,7 +243,9 @@ def lookup_session_item(spark: SparkSession, data_dir: str, session_id: int | No
     if session_id is None or item_in_session is None:
         found = default_session_item(log)
         session_id, item_in_session = found if found else (-1, -1)
-    table = session_lookups_build(spark, data_dir)
+    path = new_version(work_path(spark, "plays_by_session"))
+    write_keyed(plays_by_session_rows(log), path, ["session_id"], ["item_in_session"])
+    table = read_lookup(spark, path, PLAYS_BY_SESSION_SCHEMA)
     return session_item(table, session_id, -1 if item_in_session is None else item_in_session)
 
 
