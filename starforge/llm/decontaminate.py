@@ -2,7 +2,8 @@
 
 The windows of all benchmark items form a hash set that is sent to every
 task; documents are scanned where they lie, without a shuffle. A benchmark too
-large to send is cut into parts that are not, with one scan for each.
+large to send at once is cut into parts. The documents then pass through one
+scan for each part, and every scan adds to what the ones before found.
 """
 
 from __future__ import annotations
@@ -15,10 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.llm.storage import stored
 from starforge.llm.words import ALNUM, folded, full_windows, slices, split_words, window_hashes, word_hashes
 
 # Text of the benchmark items that are sent at once (one longer item travels alone).
 PART_BYTES = 16 << 20
+# Scans that follow each other in one task, each with its part in memory.
+CHAINED = 4
 FLAGS = 1 << 20
 
 
@@ -28,9 +32,8 @@ class Windows:
     def __init__(self, items: list[str], texts: list[str], width: int):
         texts = pa.array(texts, pa.string())
         hashes, starts = word_hashes(texts, ALNUM)
-        words = split_words(texts, ALNUM)[0].to_pylist()
         counts = np.diff(starts)
-        self.items, self.by_width = items, {}
+        self.items, self.words, self.by_width = items, split_words(texts, ALNUM)[0], {}
         for size in sorted(set(np.minimum(counts[counts > 0], width).tolist())):
             there = full_windows(starts, size)
             owner = np.repeat(np.arange(len(items)), counts)[:len(there)]
@@ -41,24 +44,20 @@ class Windows:
             at, found = at[order], found[order]
             flags = np.zeros(FLAGS, bool)
             flags[found % np.uint64(FLAGS)] = True
-            said = [" ".join(words[a:a + size]) for a in at]
-            self.by_width[size] = (flags, found, owner[at], said)
+            self.by_width[size] = (flags, found, owner[at].astype(np.int32), at)
 
     def search(self, hashes: np.ndarray, starts: np.ndarray, words: pa.Array) -> list[tuple[int, int, int]]:
         """Occurring windows: first word, number of words, item."""
         hits = []
-        for size, (flags, found, owner, said) in self.by_width.items():
+        for size, (flags, found, owner, places) in self.by_width.items():
             seen = window_hashes(hashes, size)
             at = np.flatnonzero(flags[seen % np.uint64(FLAGS)] & full_windows(starts, size))
             first, last = (np.searchsorted(found, seen[at], side) for side in ("left", "right"))
             real = last > first
             at, first, last = at[real], first[real], last[real]
-            if not len(at):
-                continue
-            own = words.take(pa.array((at[:, None] + np.arange(size)).ravel())).to_pylist()
-            for k, (a, i, j) in enumerate(zip(at.tolist(), first.tolist(), last.tolist())):
-                here = " ".join(own[k * size:(k + 1) * size])
-                hits += [(a, size, int(owner[x])) for x in range(i, j) if said[x] == here]
+            for a, i, j in zip(at.tolist(), first.tolist(), last.tolist()):
+                here = words.slice(a, size)
+                hits += [(a, size, int(owner[x])) for x in range(i, j) if self.words.slice(places[x], size).equals(here)]
         return hits
 
 
@@ -76,29 +75,36 @@ def _without(text: str, hit: np.ndarray) -> str:
 
 
 SCHEMA = "doc_id long, n_words long, hits array<int>, items array<string>, rest string"
+BETWEEN = "doc_id long, text string, hits array<int>, items array<string>"
 
 
-def _scan(part, with_rest: bool):
+def _scan(part, last: bool, with_rest: bool):
+    """Add what one part of the benchmark hits; the last scan returns results instead of texts."""
     def run(batches):
         windows: Windows = part.value
         for batch in slices(batches):
             hashes, starts = word_hashes(batch["text"], ALNUM)
-            hits = windows.search(hashes, starts, split_words(batch["text"], ALNUM)[0]) if len(hashes) else []
-            words = [None] * batch.num_rows
-            items, rest = [None] * batch.num_rows, [None] * batch.num_rows
+            found = windows.search(hashes, starts, split_words(batch["text"], ALNUM)[0]) if len(hashes) else []
+            counts = np.diff(starts)
+            hits, items = batch["hits"].to_pylist(), batch["items"].to_pylist()
             by_row = defaultdict(list)
-            for (first, size, item), row in zip(hits, np.searchsorted(starts, [h[0] for h in hits], "right") - 1):
+            for (first, size, item), row in zip(found, np.searchsorted(starts, [h[0] for h in found], "right") - 1):
                 by_row[int(row)].append((first - int(starts[row]), size, item))
             for row, own in by_row.items():
-                marked = np.zeros(starts[row + 1] - starts[row], bool)
+                marked = np.zeros(counts[row], bool)
+                marked[hits[row] or []] = True
                 for first, size, _ in own:
                     marked[first:first + size] = True
-                words[row] = np.flatnonzero(marked).tolist()
-                items[row] = sorted({windows.items[item] for *_, item in own})
-                if with_rest:
-                    rest[row] = _without(batch["text"][row].as_py(), marked)
-            yield pa.record_batch([batch["doc_id"], pa.array(np.diff(starts)), pa.array(words, pa.list_(pa.int32())),
-                                   pa.array(items, pa.list_(pa.string())), pa.array(rest, pa.string())],
+                hits[row] = np.flatnonzero(marked).tolist()
+                items[row] = sorted({windows.items[item] for *_, item in own}.union(items[row] or []))
+            told = [pa.array(hits, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.string()))]
+            if not last:
+                yield pa.record_batch([batch["doc_id"], batch["text"], *told], ["doc_id", "text", "hits", "items"])
+                continue
+            rest = [None] * batch.num_rows
+            for row in [k for k, own in enumerate(hits) if own and with_rest]:
+                rest[row] = _without(batch["text"][row].as_py(), np.isin(np.arange(counts[row]), hits[row]))
+            yield pa.record_batch([batch["doc_id"], pa.array(counts), *told, pa.array(rest, pa.string())],
                                   ["doc_id", "n_words", "hits", "items", "rest"])
     return run
 
@@ -113,25 +119,25 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, w
     of the hit words), ``items`` whose windows occur, sorted as text, and,
     ``with_rest``, the text without hit words (null if there are none). A
     null text has no words, an item without id is called by an empty text.
+    The benchmark may have any size; documents are stored after every few
+    parts, so that a task never holds more than ``CHAINED`` of them.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text").where("text IS NOT NULL")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // PART_BYTES + 1
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    scans = []
+    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+                        F.lit(None).cast("array<int>").alias("hits"), F.lit(None).cast("array<string>").alias("items"))
+    sent = []
     for k in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == k).distinct().collect()
-        windows = Windows([r["item"] for r in rows], [r["text"] for r in rows], width)
-        scans.append(docs.mapInArrow(_scan(docs.sparkSession.sparkContext.broadcast(windows), with_rest and parts == 1), SCHEMA))
-    if parts == 1:
-        return scans[0]
-    if with_rest:
-        raise ValueError("a benchmark in several parts leaves no single rest; remove documents instead")
-    whole = scans[0]
-    for scan in scans[1:]:
-        whole = whole.unionAll(scan)
-    merged = (F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("hits", "items"))
-    return whole.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), *merged, F.lit(None).cast("string").alias("rest"))
+        sent.append(docs.sparkSession.sparkContext.broadcast(Windows([r["item"] for r in rows], [r["text"] for r in rows], width)))
+        last = k == parts - 1
+        found = found.mapInArrow(_scan(sent[-1], last, with_rest), SCHEMA if last else BETWEEN)
+        if len(sent) == CHAINED and not last:
+            found = stored(found, "scanned")
+            while sent:
+                sent.pop().destroy()
+    return found
 
 
 def judged(found: DataFrame, percent: int = 5) -> DataFrame:

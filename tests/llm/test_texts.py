@@ -75,10 +75,22 @@ def test_benchmark_windows_match_brute_force(spark, monkeypatch):
     expected = {key: brute_hits(text, items) for key, text in docs} | {99: (None, None)}
     assert {r["doc_id"]: (r["hits"], r["items"]) for r in find_contamination(frame, bench).collect()} == expected
 
+
+def test_a_benchmark_in_many_parts_gives_the_same_rows(spark, monkeypatch):
     from starforge.llm import decontaminate
-    monkeypatch.setattr(decontaminate, "PART_BYTES", 100)  # as if the benchmark were too large to send
-    parted = {r["doc_id"]: (r["hits"] or None, r["items"] or None) for r in find_contamination(frame, bench).collect()}
-    assert parted == expected
+
+    rng = random.Random(6)
+    items = [(k, " ".join(rng.choice(WORDS) for _ in range(20))) for k in range(12)]
+    texts = [f"Before {items[k % 12][1]} and {items[(5 * k + 1) % 12][1]} after" for k in range(20)]
+    rows = [*enumerate(texts), (3, "clean"), (3, texts[3]), (None, texts[0]), (None, "clean"), (50, None), (51, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([*items, (None, items[0][1]), (90, None)], "item_id long, text string")
+    whole = sorted(find_contamination(docs, bench, with_rest=True).collect(), key=str)
+    assert len(whole) == len(rows)
+    assert {r["rest"] for r in whole if r["hits"]} == {"Before  and  after"}
+    monkeypatch.setattr(decontaminate, "PART_BYTES", 200)  # as if the benchmark were too large to send
+    monkeypatch.setattr(decontaminate, "CHAINED", 2)
+    assert sorted(find_contamination(docs, bench, with_rest=True).collect(), key=str) == whole
 
 
 def test_contaminated_documents_go_and_spans_can_be_cut(spark):
