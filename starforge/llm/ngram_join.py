@@ -5,7 +5,9 @@ transpose, taken in blocks:
 
 1. Documents with equal n-gram sets become one row of the matrix.
 2. The matrix is dealt out by blocks of n-grams. Each block drops the n-grams
-   of a single document, which add nothing to any overlap. A document that
+   of a single document, which add nothing to any overlap. Very common n-grams,
+   counted beforehand, are known to be shared; their cells are dealt out by
+   documents, so no block grows with them. A document that
    keeps fewer n-grams than the least overlap its size allows goes too, and
    what remains is small: documents with near copies.
 3. Two documents can only be linked if they share one of their rarest
@@ -36,6 +38,12 @@ BLOCK_BYTES = 1 << 20
 BLOCK_DOCS = 512
 COLUMNS = 4096
 
+# An n-gram is counted where this many documents of one slice of texts hold it,
+# and very common from so many documents on, or more if there were too many of them.
+COUNTED = 8
+COMMON = 4096
+MOST_COMMON = 1_000_000
+
 
 def gram_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams of each text: the texts' positions, ascending, and hashes."""
@@ -57,6 +65,7 @@ def gram_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _profiles(width: int):
+    """Size and digests of each document's set; then n-grams that recur in a slice, with their documents."""
     def run(batches):
         for batch in slices(batches):
             docs, grams = gram_sets(batch["text"], width)
@@ -66,14 +75,23 @@ def _profiles(width: int):
                 at, first = np.flatnonzero(sizes), np.concatenate([[0], np.cumsum(sizes[sizes > 0])[:-1]])
                 totals[0, at] = np.add.reduceat(mix(grams), first)
                 totals[1, at] = np.bitwise_xor.reduceat(mix(grams + np.uint64(1)), first)
-            yield pa.record_batch([batch["doc_id"], pa.array(sizes.astype(np.int64)),
-                                   *(pa.array(t.view(np.int64)) for t in totals)], ["doc_id", "n", "d1", "d2"])
+            found, held = np.unique(grams, return_counts=True)
+            found, held = found[held >= COUNTED].view(np.int64), held[held >= COUNTED].astype(np.int64)
+            none, names = pa.nulls(len(found), pa.int64()), ["doc_id", "gram", "n", "d1", "d2"]
+            yield pa.record_batch([batch["doc_id"], pa.nulls(batch.num_rows, pa.int64()), pa.array(sizes.astype(np.int64)),
+                                   *(pa.array(t.view(np.int64)) for t in totals)], names)
+            yield pa.record_batch([none, pa.array(found), pa.array(held), none, none], names)
     return run
 
 
-def _dealt(width: int, blocks: int):
-    """Rows of packed (document, n-gram) cells, one for each block of n-grams and slice of texts."""
+def _dealt(width: int, blocks: int, sent):
+    """Rows of packed (document, n-gram) cells, one for each block of n-grams and slice of texts.
+
+    Blocks from ``blocks`` on hold the very common n-grams of whole slices, each
+    as its place among them below its level of commonness.
+    """
     def run(batches):
+        common, levels = sent.value
         for batch in slices(batches):
             # Of equal texts the one with the smallest id stands for all.
             batch = batch.take(pa.array(np.argsort(batch["doc_id"].to_numpy(), kind="stable")))
@@ -83,9 +101,15 @@ def _dealt(width: int, blocks: int):
             if not len(docs):
                 continue
             ids = batch["doc_id"].to_numpy()
-            block = (grams % np.uint64(blocks)).astype(np.uint16 if blocks < 65536 else np.int64)
+            block, keys = grams % np.uint64(blocks), grams // np.uint64(blocks)
+            if len(common):
+                place = np.minimum(np.searchsorted(common, grams), len(common) - 1)
+                known = common[place] == grams
+                block[known] = np.uint64(blocks) + mix(ids[:1].astype(np.uint64))[0] % np.uint64(blocks)
+                keys[known] = levels[place[known]] << np.uint64(42) | place[known].astype(np.uint64)
+            block = block.astype(np.uint16 if blocks < 32768 else np.int64)
             order = np.argsort(block, kind="stable")
-            block, keys, own = block[order], (grams // np.uint64(blocks))[order], ids[docs[order]]
+            block, keys, own = block[order], keys[order], ids[docs[order]]
             base = int(own.min())
             own = (own - base).astype(np.uint32 if int(own.max()) - base < 1 << 32 else np.uint64)
             cells = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
@@ -113,6 +137,9 @@ def _shared(blocks: int):
             keys.append(wide.reshape(-1).view("<u8"))
             ids.append(np.frombuffer(docs, np.uint32 if len(docs) == 4 * n else np.uint64).astype(np.int64) + base)
         ids, keys = np.concatenate(ids), np.concatenate(keys)
+        if group["block"].iloc[0] >= blocks:
+            grams = keys >> np.uint64(42) << np.uint64(58) | keys & np.uint64((1 << 42) - 1)
+            return pd.DataFrame({"doc_id": ids, "gram": grams.view(np.int64)})
         order = np.lexsort((ids, keys))
         ids, keys = ids[order], keys[order]
         new = np.ones(len(ids), bool)
@@ -210,6 +237,15 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     return held.where("near").selectExpr("doc AS a", "family AS b").unionAll(found)
 
 
+def _common(counted: DataFrame, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """Very common n-grams, ascending, at most ``MOST_COMMON``, and the logarithms of their documents' number."""
+    least = max(COMMON, cells // MOST_COMMON + 1)
+    rows = counted.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least).collect()
+    grams = np.array([r["gram"] for r in rows], np.int64).view(np.uint64)
+    order = np.argsort(grams)
+    return grams[order], np.log2(np.array([r["n"] for r in rows], float)).astype(np.uint64)[order]
+
+
 def ngram_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Classes of documents linked by similar n-gram sets.
 
@@ -227,9 +263,9 @@ def ngram_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFra
     are left out.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    profiles = stored(docs.mapInArrow(_profiles(width), "doc_id long, n long, d1 long, d2 long")
-                      .groupBy("doc_id").agg(F.max(F.struct("n", "d1", "d2")).alias("p")).select("doc_id", "p.*"),
-                      "profiles")
+    told = stored(docs.mapInArrow(_profiles(width), "doc_id long, gram long, n long, d1 long, d2 long"), "profiles")
+    profiles = stored(told.where("gram IS NULL").groupBy("doc_id").agg(F.max(F.struct("n", "d1", "d2")).alias("p"))
+                      .select("doc_id", "p.*"), "sizes")
     classes = profiles.where("n > 0").groupBy("n", "d1", "d2").agg(F.min("doc_id").alias("doc"), F.count("*").alias("found"))
     # Stored, so that the join below can split the rows of a large class.
     classes = stored(classes.where("found > 1").drop("found"), "classes")
@@ -238,10 +274,12 @@ def ngram_classes(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFra
 
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
-    cells = (docs.mapInArrow(_dealt(width, blocks), "block long, base long, docs binary, keys binary")
+    total = told.where("gram IS NULL").agg(F.sum("n")).first()[0] or 0
+    common = docs.sparkSession.sparkContext.broadcast(_common(told.where("gram IS NOT NULL"), total))
+    cells = (docs.mapInArrow(_dealt(width, blocks, common), "block long, base long, docs binary, keys binary")
              .groupBy("block").applyInPandas(_shared(blocks), "doc_id long, gram long"))
     # The smallest id of a class is dealt out in any case, so its row is enough.
-    sets = (cells.groupBy("doc_id").agg(F.sort_array(F.collect_list("gram")).alias("grams")).join(members, "doc_id")
+    sets = (cells.groupBy("doc_id").agg(F.sort_array(F.array_distinct(F.collect_list("gram"))).alias("grams")).join(members, "doc_id")
             .where(F.expr(f"doc = doc_id AND 100 * size(grams) >= {percent} * n")).select("doc", "n", "grams"))
     joined = components(_links(stored(sets, "sets"), percent))
     return (members.join(joined.withColumnRenamed("node", "doc"), "doc", "left")

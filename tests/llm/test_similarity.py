@@ -61,6 +61,29 @@ def test_large_family_is_split_into_blocks(spark, monkeypatch):
     assert {r[0]: (r[1], r[2]) for r in got.collect()} == brute_classes(texts)
 
 
+def test_very_common_passages_change_no_class(spark, monkeypatch):
+    from starforge.llm import ngram_join
+
+    rng = random.Random(4)
+    shared = [[rng.choice(WORDS) for _ in range(30)] for _ in range(2)]
+    texts = {}
+    for key in range(150):
+        words = [rng.choice(WORDS) for _ in range(rng.choice([4, 12, 60]))]
+        if key % 5 == 4:
+            words = texts[key - 1].split()[:-1]
+        texts[key] = " ".join(words if key % 5 == 4 else words + shared[key % 2])
+    rows = [*texts.items()] * 2
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    expected = brute_classes(texts)
+    assert {r[0]: (r[1], r[2]) for r in ngram_classes(docs).collect()} == expected
+    monkeypatch.setattr(ngram_join, "COMMON", 20)  # as if these few documents were many
+    monkeypatch.setattr(ngram_join, "BLOCK_BYTES", 4000)
+    dealt, held = ngram_join._common, []
+    monkeypatch.setattr(ngram_join, "_common", lambda *a: held.append(dealt(*a)) or held[-1])
+    assert {r[0]: (r[1], r[2]) for r in ngram_classes(docs).collect()} == expected
+    assert len(held[0][0]) >= 50
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_classes(none).count() == 0
