@@ -50,6 +50,7 @@ def sequence_key(
     start: int = 1,
     name: str = "songplay_id",
     relative_error: float | None = None,
+    width: str | None = None,
 ) -> DataFrame:
     """Add a dense key ``start, start+1, ...`` in ascending ``order``.
 
@@ -65,6 +66,8 @@ def sequence_key(
     computes them runs once and not for every step.
 
     ``start`` is the first id, for example the next free id of a table.
+    ``width`` names a column that tells how many ids a row takes, for rows that
+    a later join repeats; the row gets the first of them.
     """
     spark = df.sparkSession
     path = work_path(spark, "sequence")
@@ -96,18 +99,20 @@ def sequence_key(
         bucketed = bucketed.drop("__b", "__v")
     else:
         bucketed = with_value.withColumn("__bucket", F.lit(0)).drop("__v")
-    counts = bucketed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    counts = bucketed.groupBy("__bucket").agg(F.sum(F.col(width) if width else F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__bucket",
         (F.sum("__n").over(Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("__offset"),
     ).fillna(0, subset=["__offset"])
-    numbered = bucketed.withColumn(
-        "__rn",
-        F.row_number().over(Window.partitionBy("__bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])),
-    )
+    in_order = Window.partitionBy("__bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    if width:
+        before = F.coalesce(F.sum(width).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    else:
+        before = F.row_number().over(in_order) - 1
+    numbered = bucketed.withColumn("__before", before)
     start_col = F.lit(int(start)).cast("long")
     out = numbered.join(F.broadcast(offsets), "__bucket").withColumn(
-        name, (start_col + F.col("__offset") + F.col("__rn") - 1).cast("long")
+        name, (start_col + F.col("__offset") + F.col("__before")).cast("long")
     )
-    return out.drop("__bucket", "__rn", "__offset")
+    return out.drop("__bucket", "__before", "__offset")

@@ -24,7 +24,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -241,21 +241,43 @@ def load_star_incremental(spark: SparkSession, log: DataFrame, catalogue: DataFr
     loading.append(spark, t("artists"), loading.not_in_rows(spark.table(t("artists")), artists_distinct_rows(songs_staged), "artist_id"))
     loading.append(spark, t("time"), loading.not_in_rows(spark.table(t("time")), time_all_events_rows(events), "start_time"))
 
-    paired = match_title(plays(events), songs_staged)
-    tuples = paired.select(
+    tuples = plays(events).select(
         millis_to_second("ts").alias("start_time"),
-        F.col("userId").alias("user_id"), "level", "song_id", "artist_id",
+        F.col("userId").alias("user_id"), "level", "song",
         F.col("sessionId").cast("long").alias("session_id"), "location",
         F.col("userAgent").alias("user_agent"),
     ).distinct()
     fact_now = spark.table(t("songplays"))
     fresh = loading.skip_loaded_sessions(fact_now, tuples, ["user_id", "session_id"])
     start = loading.next_id(fact_now, "songplay_id", first=0)
-    keyed = sequence_key(
-        fresh, ["start_time", "session_id", "user_id", "song_id", "artist_id", "level", "location", "user_agent"],
-        start=start,
-    )
-    loading.append(spark, t("songplays"), keyed.select(*SONGPLAY_COLUMNS))
+    loading.append(spark, t("songplays"), paired_facts(fresh, songs_staged, start))
+
+
+def paired_facts(tuples: DataFrame, catalogue: DataFrame, start: int) -> DataFrame:
+    """Distinct fact rows of distinct plays, one for each catalogue row of the same title.
+
+    A title can stand for many songs, so there can be far more pairs than plays.
+    Plays are therefore made distinct and numbered before they are paired, each
+    taking an id for every song of its title, and pairs go straight to their
+    table. Only songs listed under several titles can repeat a pair; those
+    pairs alone are compared.
+    """
+    songs = catalogue.select("title", "song_id", "artist_id").distinct()
+    titles = songs.groupBy(F.col("title").alias("song")).agg(F.count(F.lit(1)).alias("__songs"))
+    keyed = sequence_key(tuples.join(titles, "song"),
+                         ["start_time", "session_id", "user_id", "song", "level", "location", "user_agent"],
+                         start=start, width="__songs")
+    place = F.row_number().over(Window.partitionBy("title").orderBy("song_id", "artist_id")) - 1
+    several = F.count(F.lit(1)).over(Window.partitionBy("song_id", "artist_id")) > 1
+    # The place among the songs of a title travels in a column that the match keeps.
+    songs = songs.withColumn("__several", several).withColumn("artist_id", F.struct("artist_id", place.alias("place")))
+
+    def pairs(of: DataFrame) -> DataFrame:
+        paired = match_title(keyed, of).withColumn("songplay_id", F.col("songplay_id") + F.col("artist_id.place"))
+        return paired.withColumn("artist_id", F.col("artist_id.artist_id")).select(*SONGPLAY_COLUMNS)
+
+    repeated = pairs(songs.where("__several")).dropDuplicates([c for c in SONGPLAY_COLUMNS if c != "songplay_id"])
+    return pairs(songs.where("NOT __several")).unionByName(repeated)
 
 
 # ------------------------------------------------------------------- lake

@@ -164,3 +164,25 @@ def test_reset_leaves_nothing_of_the_database(spark, tmp_out):
     still = {f for f in before if os.path.exists(f)}
     assert still and all("reset_other_test" in f for f in still)
     assert spark.table("reset_other_test").count() == cat.count()
+
+
+def test_incremental_fact_numbers_plays_before_pairing_them(spark):
+    # Made-up rows: a title of three songs, one of them listed under two titles that one second of a session plays.
+    plays = spark.createDataFrame(
+        [(1, 7, 1, "A"), (1, 7, 1, "B"), (2, 7, 1, "A"), (3, None, 2, "none")], "second int, user_id int, session_id long, song string",
+    ).select(F.timestamp_seconds("second").cast("timestamp_ntz").alias("start_time"), "user_id", "session_id", "song",
+             *(F.lit("x").alias(c) for c in ("level", "location", "user_agent")))
+    catalogue = spark.createDataFrame(
+        [("A", "s1", "a"), ("A", "s2", "a"), ("A", "s3", None), ("B", "s1", "a"), ("A", "s2", "a")], "title string, song_id string, artist_id string")
+    seen = []
+    number = star.sequence_key
+    star.sequence_key = lambda df, *a, **k: seen.append(df.count()) or number(df, *a, **k)
+    try:
+        rows = star.paired_facts(plays, catalogue, 10).collect()
+    finally:
+        star.sequence_key = number
+    assert seen == [3]  # plays, not pairs
+    assert sorted((r.start_time.second, r.song_id, r.artist_id or "") for r in rows) == [
+        (1, "s1", "a"), (1, "s2", "a"), (1, "s3", ""), (2, "s1", "a"), (2, "s2", "a"), (2, "s3", "")]
+    ids = {r.songplay_id for r in rows}
+    assert len(ids) == 6 and ids <= set(range(10, 17))
