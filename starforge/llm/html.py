@@ -14,7 +14,9 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from html import unescape
+from math import isqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +55,6 @@ AROUND = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|
                     r"contentinfo|masthead|site-header|page-header|top-?bar|pagination|pager)(?:$|[\s_-])|^widgets?(?:-area)?$", re.I)
 COMMENTS = re.compile(r"comment|replies|respond|disqus", re.I)
 DEEPEST = 150
-ALIGNED_CELLS = 10_000
 REFERENCES = 3
 # References are chosen from the first and last page of so many parts of a host.
 PARTS = 16
@@ -206,7 +207,20 @@ def align(page: Node, reference: Node) -> int:
     return total + _align_siblings(own[a:], other[b:])
 
 
+def _next_row(best: np.ndarray, tag: int, parts: int, tags: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The best matches of one sibling more with each beginning of the other list."""
+    row = np.zeros_like(best)
+    same = np.where(tags == tag, np.minimum(sizes, parts) + 1, 0)
+    np.maximum.accumulate(np.maximum(best[1:], best[:-1] + same), out=row[1:])
+    return row
+
+
 def _align_siblings(own: list[Node], other: list[Node]) -> int:
+    """Match siblings of equal tags in order, so that they have the most parts in common.
+
+    Of the table of best matches only some rows are kept; the others are worked
+    out again on the way back, so that long lists need little memory.
+    """
     start, total = 0, 0
     while start < min(len(own), len(other)) and own[start].tag == other[start].tag:
         total += align(own[start], other[start])
@@ -216,23 +230,29 @@ def _align_siblings(own: list[Node], other: list[Node]) -> int:
         total += align(own.pop(), other.pop())
     if not own or not other:
         return total
-    if len(own) * len(other) > ALIGNED_CELLS:  # long lists of siblings are matched in order
-        left = iter(other)
-        return total + sum(align(a, b) for a in own if (b := next((x for x in left if x.tag == a.tag), None)))
-    best = [[0] * (len(other) + 1) for _ in range(len(own) + 1)]
-    for i, a in enumerate(own):
-        for j, b in enumerate(other):
-            same = best[i][j] + min(len(a.parts), len(b.parts)) + 1 if a.tag == b.tag else 0
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], same)
+    numbers = {tag: k for k, tag in enumerate({n.tag for n in other})}
+    tags, sizes = np.array([numbers[n.tag] for n in other]), np.array([len(n.parts) for n in other])
+    rows = [(numbers.get(n.tag, -1), len(n.parts)) for n in own]
+    step, kept, best = isqrt(len(own)) + 1, [], np.zeros(len(other) + 1, np.int64)
+    for i, row in enumerate(rows):
+        if i % step == 0:
+            kept.append(best)
+        best = _next_row(best, *row, tags, sizes)
     i, j = len(own), len(other)
     while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            total += align(own[i], other[j])
+        first = (i - 1) // step * step
+        table = [kept[first // step][:j + 1]]
+        for row in rows[first:i]:
+            table.append(_next_row(table[-1], *row, tags[:j], sizes[:j]))
+        while i > first and j:
+            here, above = table[i - first], table[i - first - 1]
+            if here[j] == above[j]:
+                i -= 1
+            elif here[j] == here[j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                total += align(own[i], other[j])
     return total
 
 
