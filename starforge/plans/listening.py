@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.conform import duration_key
 from starforge.functions.time import millis_to_timestamp, utc_day
+from starforge.operators.spread import clustered
 from starforge.plans.plays import EVENT_KEY, EVENT_ORDER, plays, unique_events, unique_plays
 from starforge.sources.tables import read_table
 
@@ -117,7 +118,7 @@ def summarize_sessions(log: DataFrame) -> DataFrame:
     partitioning, so the job has a single shuffle.
     """
     cols = ["userId", "ts", "page", "level", "song", "artist"]
-    events = unique_events(log.select(*EVENT_KEY, *cols).repartition("sessionId"), cols)
+    events = unique_events(clustered(log.select(*EVENT_KEY, *cols), "sessionId"), cols)
     is_play = F.col("page") == F.lit("NextSong")
     summary = events.groupBy("sessionId").agg(
         F.min_by(F.when(_non_empty_user(), F.col("userId")),
@@ -259,7 +260,7 @@ def count_level_changes(log: DataFrame) -> DataFrame:
     sliced = log.where(_non_empty_user()).select("userId", "level", *EVENT_ORDER, day)
     # Copies of a row share listener and day, so clustering on (listener, day)
     # serves the de-duplication, the window and the per-slice aggregate.
-    events = sliced.repartition("userId", "__day").distinct()
+    events = clustered(sliced, "userId", "__day").distinct()
     order = [F.col(c) for c in EVENT_ORDER]
     prev = F.lag("level").over(Window.partitionBy("userId", "__day").orderBy(*order))
     flagged = events.withColumn("__prev", prev)
@@ -379,7 +380,7 @@ def bucket_session_lengths(log: DataFrame, bucket_minutes: int = 15) -> DataFram
     their lower bound in minutes.
     """
     cols = ["ts", "page", "level"]
-    events = unique_events(log.select(*EVENT_KEY, *cols).repartition("sessionId"), cols)
+    events = unique_events(clustered(log.select(*EVENT_KEY, *cols), "sessionId"), cols)
     per_session = events.groupBy("sessionId").agg(
         F.min_by("level", "itemInSession").alias("level"),
         ((F.max("ts") - F.min("ts")) / F.lit(60_000)).alias("__minutes"),
