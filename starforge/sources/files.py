@@ -14,11 +14,11 @@ from starforge.specs import CATALOGUE_SCHEMA, LOG_SCHEMA
 
 
 def read_json_tree(spark: SparkSession, root: str, schema) -> DataFrame:
-    """Every ``*.json`` file below ``root``, at any depth, with ``schema``."""
+    """Every ``*.json`` or ``*.json.gz`` file below ``root``, at any depth, with ``schema``."""
     return (
         spark.read.schema(schema)
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.json")
+        .option("pathGlobFilter", "*.{json,json.gz}")
         .option("mode", "PERMISSIVE")
         .json(root)
     )
