@@ -186,7 +186,9 @@ def load_star_upsert(spark: SparkSession, log: DataFrame, catalogue: DataFrame,
     loading.append(spark, t("time"), new_times)
 
     start = loading.next_id(spark.table(t("songplays")), "songplay_id", first=1)
-    matched = match_single(plays(log), catalogue)
+    # Only what the fact needs is stored and sorted for its keys.
+    matched = match_single(plays(log), catalogue).select(
+        *EVENT_ORDER, "userId", "level", "song_id", "artist_id", "location", "userAgent")
     keyed = sequence_key(matched, EVENT_ORDER, start=start)
     fact = _fact_columns(keyed, millis_to_timestamp("ts"), F.col("songplay_id"))
     loading.append(spark, t("songplays"), fact)
