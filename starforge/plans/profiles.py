@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starforge.operators.spread import clustered
 from starforge.sources.tables import read_table
 
 SOURCES = ("listen_events", "log_lines", "song_catalogue", "arrivals", "city_temperatures", "port_list_lines", "label_lines")
@@ -42,7 +43,8 @@ def profile_table(df: DataFrame) -> DataFrame:
     """
     columns = df.agg(F.array(*map(_profile, df.schema)).alias("told")).select(F.explode("told").alias("t")).select("t.*")
     plain = df.toDF(*(f"c{k}" for k in range(len(df.columns))))
-    repeats = plain.groupBy(*plain.columns).agg(F.count("*").alias("n"))
+    # Most rows differ, so they are dealt out before any task gathers them.
+    repeats = clustered(plain, *plain.columns).groupBy(*plain.columns).agg(F.count("*").alias("n"))
     none = F.lit(0).cast("long")
     whole = repeats.agg(F.coalesce(F.sum("n"), none).alias("rows"), F.count("*").alias("distinct_values")).select(
         F.lit("*").alias("column_name"), "rows", none.alias("nulls"), none.alias("blanks"), "distinct_values",
