@@ -49,16 +49,22 @@ def create_table(
     schema: T.StructType,
     location: str,
     partition_cols: list[str] | None = None,
+    compact: bool = False,
 ) -> None:
-    """``CREATE TABLE IF NOT EXISTS`` an external Parquet table at ``location``."""
+    """``CREATE TABLE IF NOT EXISTS`` an external Parquet table at ``location``.
+
+    ``compact`` is for tables of many rows that repeat the values of the row
+    before, or count on from them: rows inserted later are stored as differences.
+    """
     if not datasets.exists(spark, location):
         datasets.note_written(name, location)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     part = ""
     if partition_cols:
         part = " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_cols) + ")"
+    options = " OPTIONS ('parquet.writer.version' 'PARQUET_2_0', 'compression' 'zstd')" if compact else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{part} LOCATION '{location}'"
+        f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{options}{part} LOCATION '{location}'"
     )
 
 

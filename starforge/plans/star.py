@@ -110,12 +110,13 @@ STAGING_SONGS_SCHEMA = T.StructType([
 SONGPLAY_COLUMNS = [f.name for f in SONGPLAYS_SCHEMA.fields]
 
 
-def _ensure(spark: SparkSession, db: str, base_dir: str, tables: dict[str, tuple[T.StructType, list[str] | None]]) -> None:
+def _ensure(spark: SparkSession, db: str, base_dir: str, tables: dict[str, tuple[T.StructType, list[str] | None]],
+            compact: Sequence[str] = ()) -> None:
     # The database keeps its folder under the load's base folder, so nothing
     # lands in the session's default warehouse location.
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{base_dir.rstrip('/')}/_database'")
     for name, (schema, parts) in tables.items():
-        loading.create_table(spark, f"`{db}`.{name}", schema, f"{base_dir.rstrip('/')}/{name}", parts)
+        loading.create_table(spark, f"`{db}`.{name}", schema, f"{base_dir.rstrip('/')}/{name}", parts, name in compact)
 
 
 def stage_events(log: DataFrame) -> DataFrame:
@@ -226,7 +227,7 @@ def load_star_incremental(spark: SparkSession, log: DataFrame, catalogue: DataFr
         "songs": (SONGS_SCHEMA, None), "artists": (ARTISTS_SCHEMA, None),
         "users": (USERS_SCHEMA, None), "time": (TIME_SCHEMA, None),
         "songplays": (SONGPLAYS_SCHEMA, None),
-    })
+    }, compact=["songplays"])  # one row for every song of a play's title
     def t(name: str) -> str:
         return f"`{db}`.{name}"
 
