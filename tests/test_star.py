@@ -186,3 +186,19 @@ def test_incremental_fact_numbers_plays_before_pairing_them(spark):
         (1, "s1", "a"), (1, "s2", "a"), (1, "s3", ""), (2, "s1", "a"), (2, "s2", "a"), (2, "s3", "")]
     ids = {r.songplay_id for r in rows}
     assert len(ids) == 6 and ids <= set(range(10, 17))
+
+
+def test_plays_of_a_title_with_many_songs_take_little_space(spark, tmp_path):
+    # Made-up plays of one title that stands for 200 songs.
+    log = spark.range(300).selectExpr(
+        "'NextSong' AS page", "id * 1000 AS ts", "id AS sessionId", "1 AS itemInSession", "'5' AS userId", "'free' AS level",
+        "'T' AS song", "'A' AS artist", "1D AS length", "'here' AS location", "'x' AS userAgent", "'F' AS firstName", "'L' AS lastName",
+        "'F' AS gender", "'in' AS auth", "'PUT' AS method", "1D AS registration", "200 AS status")
+    catalogue = spark.range(200).selectExpr(
+        "concat('S', id) AS song_id", "1 AS num_songs", "concat('A', id) AS artist_id", "1D AS artist_latitude", "1D AS artist_longitude",
+        "'' AS artist_location", "'A' AS artist_name", "'T' AS title", "1D AS duration", "0 AS year")
+    db = "star_compact"
+    star.load_star_incremental(spark, log, catalogue, db, str(tmp_path))
+    fact = spark.table(f"`{db}`.songplays")
+    assert fact.count() == fact.select("songplay_id").distinct().count() == 60_000
+    assert sum(p.stat().st_size for p in (tmp_path / "songplays").glob("part-*")) < 60_000 * 3
