@@ -8,6 +8,12 @@ from pyspark.sql import DataFrame
 ROWS_PER_TASK = 300_000
 
 
+def in_ranges(df: DataFrame, *keys: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``df`` in tasks that each hold a range of the keys, and a bounded number of rows unless all keys are equal."""
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows_per_task))
+    return df.repartitionByRange(tasks, *keys)
+
+
 def clustered(df: DataFrame, *keys: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``df`` with the rows of each key in one task.
 
