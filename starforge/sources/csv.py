@@ -41,10 +41,12 @@ def write_quoted_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> N
 
     Each task writes its own part file with its own header, so the extract
     is written in parallel; readers use :func:`read_quoted_csv` on the folder.
+    The files are compressed: a file with line breaks inside fields is read by
+    one task either way.
     A missing value is written as ``\\N``; line breaks stay inside their quotes.
     """
     (_texts(df, r"\A(\\+N)\z", r"\\$1").write.mode(mode).options(**_QUOTING).option("quoteAll", "true")
-       .option("header", "true").options(**_MISSING).csv(path))
+       .option("header", "true").options(**_MISSING).csv(path, compression="gzip"))
 
 
 def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

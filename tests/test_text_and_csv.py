@@ -33,6 +33,14 @@ def test_extracts_keep_every_text(spark, tmp_out):
     assert [r.t for r in read_quoted_csv(spark, f"{tmp_out}/x", df.schema).orderBy("i").collect()] == texts
 
 
+def test_extracts_are_compressed(spark, tmp_path):
+    write_quoted_csv(spark.range(1000).selectExpr("id", "'the same' AS t").coalesce(1), str(tmp_path / "x"))
+    parts = list((tmp_path / "x").glob("part-*"))
+    assert [p.name.endswith(".csv.gz") for p in parts] == [True]
+    with gzip.open(parts[0], "rt") as f:
+        assert f.readline() == '"id","t"\n'
+
+
 def test_csv_by_position_and_by_header(spark, tmp_path):
     (tmp_path / "one.csv").write_text('a,"b, c",d\n1,"two\nlines",\n,"",3\n')
     os.makedirs(tmp_path / "sub")
