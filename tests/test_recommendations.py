@@ -30,6 +30,14 @@ def test_recommendations_equal_plain_ones(spark):
     assert got.where("user_id = 'all'").count() == 0
 
 
+def test_tasks_follow_the_number_of_plays(spark):
+    rng = random.Random(5)
+    plays = [(f"u{rng.randrange(30)}", f"s{rng.randrange(60)}", f"a{rng.randrange(5)}") for _ in range(1000)]
+    got = recommend_songs(spark.createDataFrame(plays, "user_id string, song string, artist string"), k=3, taste=0.25, rows_per_task=40)
+    assert got.rdd.getNumPartitions() == 25
+    assert sorted(map(tuple, got.drop("score").collect())) == recommended_plainly(plays, 3, 0.25)
+
+
 def test_open_places(spark):
     taken = {"a": [1, 2, 5], "b": [3], "c": [1, 2, 3, 4, 5, 6, 7], "d": [7]}
     df = spark.createDataFrame([(g, p, 7) for g, places in taken.items() for p in places], "g string, place int, n int")
