@@ -263,7 +263,8 @@ def paired_facts(tuples: DataFrame, catalogue: DataFrame, start: int) -> DataFra
     Plays are therefore made distinct and numbered before they are paired, each
     taking an id for every song of its title, and pairs go straight to their
     table. Only songs listed under several titles can repeat a pair; those
-    pairs alone are compared.
+    pairs alone are compared. A merge join leaves the plays of a title side by
+    side, so that their equal lists of songs are stored in little space.
     """
     songs = catalogue.select("title", "song_id", "artist_id").distinct()
     titles = songs.groupBy(F.col("title").alias("song")).agg(F.count(F.lit(1)).alias("__songs"))
@@ -276,7 +277,7 @@ def paired_facts(tuples: DataFrame, catalogue: DataFrame, start: int) -> DataFra
     songs = songs.withColumn("__several", several).withColumn("artist_id", F.struct("artist_id", place.alias("place")))
 
     def pairs(of: DataFrame) -> DataFrame:
-        paired = match_title(keyed, of).withColumn("songplay_id", F.col("songplay_id") + F.col("artist_id.place"))
+        paired = match_title(keyed, of.hint("merge")).withColumn("songplay_id", F.col("songplay_id") + F.col("artist_id.place"))
         return paired.withColumn("artist_id", F.col("artist_id.artist_id")).select(*SONGPLAY_COLUMNS)
 
     repeated = pairs(songs.where("__several")).dropDuplicates([c for c in SONGPLAY_COLUMNS if c != "songplay_id"])

@@ -202,3 +202,18 @@ def test_plays_of_a_title_with_many_songs_take_little_space(spark, tmp_path):
     fact = spark.table(f"`{db}`.songplays")
     assert fact.count() == fact.select("songplay_id").distinct().count() == 60_000
     assert sum(p.stat().st_size for p in (tmp_path / "songplays").glob("part-*")) < 60_000 * 3
+
+
+def test_plays_of_a_title_are_stored_side_by_side(spark, tmp_path):
+    # Made-up plays that take turns among 400 titles of 50 songs each.
+    plays = spark.range(4000).selectExpr(
+        "timestamp_ntz'2020-01-01' + make_dt_interval(0, 0, 0, id) AS start_time", "5 AS user_id", "'free' AS level",
+        "concat('T', id % 400) AS song", "id AS session_id", "'here' AS location", "'x' AS user_agent")
+    catalogue = spark.range(20_000).selectExpr(
+        "md5(string(id)) AS song_id", "md5(string(id + 1)) AS artist_id", "concat('T', id % 400) AS title")
+    star.paired_facts(plays, catalogue, 0).write.parquet(str(tmp_path / "pairs"))
+    titles = catalogue.select("song_id", "title")
+    pairs = spark.read.parquet(str(tmp_path / "pairs")).withColumn("file", F.input_file_name()).withColumn("place", F.monotonically_increasing_id())
+    spans = pairs.join(titles, "song_id").groupBy("file", "title").agg((F.max("place") - F.min("place") + 1).alias("span"), F.count("*").alias("n"))
+    assert spans.agg(F.sum("n")).first()[0] == 200_000
+    assert spans.where("span <> n").count() == 0
